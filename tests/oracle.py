@@ -29,9 +29,9 @@ def _norm(v, digits):
             return "nan"
         return round(v, digits)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((k, _norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, datetime):
