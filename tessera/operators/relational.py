@@ -35,15 +35,13 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int | None,
 
     ``orderBy().limit()`` plans as a per-partition top-k merge
     (``TakeOrderedAndProject``), so only k rows per partition move.
-    The rank is then attached on the at most k surviving rows.
+    The rank is then attached on the at most k surviving rows; with
+    ``k=None`` every row is ranked by ``with_global_rank``.
     """
-    ordered = df.orderBy(*order_cols(order))
-    if k is not None:
-        ordered = ordered.limit(k)
-    w = Window.orderBy(*order_cols(order))
     if k is None:
         return with_global_rank(df, order, rank_col)
-    return ordered.withColumn(rank_col, F.row_number().over(w))
+    w = Window.orderBy(*order_cols(order))
+    return df.orderBy(*order_cols(order)).limit(k).withColumn(rank_col, F.row_number().over(w))
 
 
 def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
@@ -200,3 +198,71 @@ def word_count(df: DataFrame, column: str, sep: str = " ", out: str = "word") ->
     import re
     tokens = df.select(F.explode(F.split(F.col(column), re.escape(sep))).alias(out))
     return tokens.where(F.col(out) != "").groupBy(out).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows numbered 1..n within each key group by ``value``, without a per-group window.
+
+    A range repartition on (keys, value) spreads every group, hot ones
+    included, over balanced tasks; each row gets its position inside its task
+    plus the counts of the group's rows in earlier tasks.
+    """
+    cols = [F.col(k) for k in keys] + [F.col(value)]
+    parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *keys).orderBy(F.col(value))
+    local = parts.withColumn("_pos", F.row_number().over(w))
+    counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(F.broadcast(offsets.drop("_n")), ["_pid", *keys])
+            .withColumn("_rank", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off"))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    names: Sequence[str] | None = None) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at position p*(n-1).
+
+    Only the two order statistics around each position are looked up, after
+    one distributed sort; no group's values are ever gathered in one place.
+    NULL values are ignored.  Returns keys, ``n`` and one column per prob.
+    """
+    names = list(names or [f"q{i}" for i in range(len(probs))])
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = _ranked_by_range(vals, keys, "_v")
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    spark = df.sparkSession
+    pr = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
+    want = sizes.join(F.broadcast(pr), how="inner", on=F.lit(True)).withColumn(
+        "_pos", F.col("_p") * (F.col("n") - 1))
+    want = want.withColumn("_lo", F.floor("_pos") + 1).withColumn("_hi", F.ceil("_pos") + 1) \
+        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
+    lo = ranked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = ranked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    got = want.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).withColumn(
+        "_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
+    out = got.groupBy(*keys, "n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
+    return out.select(*keys, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+
+
+def running_totals_global(df: DataFrame, order: Sequence[str | Column], values: Sequence[str],
+                          prefix: str = "cum_") -> DataFrame:
+    """Cumulative sums of ``values`` along a total order, across all rows.
+
+    Uses the same range-partition-plus-offsets method as ``with_global_rank``
+    so a large table is never funnelled through one window partition.
+    """
+    cols = order_cols(order)
+    parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts
+    for v in values:
+        local = local.withColumn(f"_l_{v}", F.sum(v).over(w))
+    totals = parts.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(prev), F.lit(0)).alias(f"_o_{v}")
+                                   for v in values])
+    out = local.join(F.broadcast(offs), "_pid")
+    for v in values:
+        out = out.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.col(f"_l_{v}"))
+    return out.drop("_pid", *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])
