@@ -54,16 +54,16 @@ def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str
     """
     cols = order_cols(order)
     sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*cols)
-    local = with_pid.withColumn("_pos", F.row_number().over(w))
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    with_pid = sorted_df.withColumn("_gr_pid", F.spark_partition_id())
+    w = Window.partitionBy("_gr_pid").orderBy(*cols)
+    local = with_pid.withColumn("_gr_pos", F.row_number().over(w))
+    counts = with_pid.groupBy("_gr_pid").agg(F.count(F.lit(1)).alias("_gr_n"))
     offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+        "_gr_off", F.coalesce(F.sum("_gr_n").over(Window.orderBy("_gr_pid").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn(rank_col, (F.col("_off") + F.col("_pos")).cast("int"))
-            .drop("_pid", "_pos", "_off"))
+    return (local.join(F.broadcast(offsets.select("_gr_pid", "_gr_off")), "_gr_pid")
+            .withColumn(rank_col, (F.col("_gr_off") + F.col("_gr_pos")).cast("int"))
+            .drop("_gr_pid", "_gr_pos", "_gr_off"))
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
