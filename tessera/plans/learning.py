@@ -518,14 +518,14 @@ def segment_by_activity(features: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("size"), F.round(F.avg("total_study_count"), 1).alias("avg_studies"),
         F.round(F.avg("subject_count"), 1).alias("avg_subjects"),
         F.round(F.avg("study_days"), 1).alias("avg_days"),
-        F.round(F.sum("total_study_hours"), 1).alias("total_hours"))
+        F.round(F.sum(F.col("total_study_hours").cast("decimal(18,2)")), 1).cast("double").alias("total_hours"))
 
 
 SEGMENT_BY_ACTIVITY_SQL = f"""
 SELECT CASE WHEN study_days > 15 THEN 'active' WHEN study_days > 5 THEN 'regular'
             WHEN total_study_count > 0 THEN 'quiet' ELSE 'new' END AS segment,
   count(*)::BIGINT AS size, round(avg(total_study_count), 1) AS avg_studies, round(avg(subject_count), 1) AS avg_subjects,
-  round(avg(study_days), 1) AS avg_days, round(sum(total_study_hours), 1) AS total_hours
+  round(avg(study_days), 1) AS avg_days, round(sum(total_study_hours::DECIMAL(18,2)), 1)::DOUBLE AS total_hours
 FROM ({BEHAVIOR_FEATURES_SQL}) GROUP BY 1
 """
 

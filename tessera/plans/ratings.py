@@ -116,10 +116,12 @@ def prepare_movies(movies: DataFrame) -> DataFrame:
 
 
 PREPARE_MOVIES_SQL = """
+WITH s AS (SELECT movie_id, title, list_filter(list_transform(string_split(coalesce(genres_raw, ''), '|'),
+             lambda x: trim(x)), lambda x: x <> '') AS parts FROM movies)
 SELECT movie_id, title,
   TRY_CAST(NULLIF(regexp_extract(regexp_replace(title, '\\s+$', ''), '\\((\\d{4})\\)$', 1), '') AS INTEGER) AS year,
-  CAST(list_filter(list_transform(string_split(coalesce(genres_raw, ''), '|'), x -> trim(x)), x -> x <> '') AS VARCHAR[]) AS genres_all
-FROM movies
+  list_filter(parts, lambda x, i: list_position(parts, x) = i) AS genres
+FROM s
 """
 
 
@@ -466,14 +468,15 @@ def activity_tiers(valid: DataFrame, cuts: tuple[int, int] = (100, 500)) -> Data
     tier = (F.when(F.col("n") >= high, F.lit(TIER_HIGH)).when(F.col("n") >= low, F.lit(TIER_MID))
             .otherwise(F.lit(TIER_LOW)))
     return per_user.groupBy(tier.alias("activity_level")).agg(
-        F.count(F.lit(1)).alias("user_cnt"), F.round(F.avg("m"), 3).alias("avg_rating"),
+        F.count(F.lit(1)).alias("user_cnt"),
+        F.round(F.avg(F.col("m").cast("decimal(18,3)")), 3).cast("double").alias("avg_rating"),
         F.round(F.avg("n"), 1).alias("avg_rating_count"))
 
 
 ACTIVITY_TIERS_SQL = f"""
 WITH u AS (SELECT user_id, count(*) AS n, round(avg(rating), 3) AS m FROM ({VALID_RATINGS_SQL}) GROUP BY user_id)
 SELECT CASE WHEN n >= 500 THEN '{TIER_HIGH}' WHEN n >= 100 THEN '{TIER_MID}' ELSE '{TIER_LOW}' END AS activity_level,
-  count(*)::BIGINT AS user_cnt, round(avg(m), 3) AS avg_rating, round(avg(n), 1) AS avg_rating_count
+  count(*)::BIGINT AS user_cnt, round(avg(m::DECIMAL(18,3)), 3)::DOUBLE AS avg_rating, round(avg(n), 1) AS avg_rating_count
 FROM u GROUP BY 1
 """
 
