@@ -1023,3 +1023,136 @@ def run_posting_digest(spark, base):
 
 def run_postings_report(spark, base):
     return postings_report(spark, _cards(spark, base), output_dir(spark, "postings_report"))
+
+
+# ---------------------------------------------------------------- text cards
+
+# Whole-line patterns of the text-card layout.
+CARD_EDUCATION = r"^(博士|硕士|统招本科|本科|大专|中专|高中|学历不限)$"
+CARD_EXPERIENCE = r"^(经验不限|应届|在校|实习|1年以下|1年以内|无需经验|\d+-\d+年|\d+年以上|10年以上)$"
+CARD_SIZE = r"^(\d+人以上|\d+-\d+人|少于\d+人|20人以下)$"
+CARD_OWNERSHIP = r"^(民营|私企|国企|国有|央企|合资|外资|外商|欧美|上市公司|其它|事业单位|政府机关)$"
+CARD_RECRUITER = r"(女士|先生|经理|总监|主管|专员|HR|招聘|回复|活跃|沟通|投递|关注|收藏|查看)"
+CARD_BADGE = r"^(最佳雇主|优选雇主|D轮|A轮|B轮|C轮|天使轮|已上市|未融资|不需要融资)$"
+CARD_SKILL = r"^[A-Za-z\s\d]+$"
+# Texts that look like certificates, skills or business terms rather than company names.
+COMPANY_SUSPECT = [r"(会计|财务|审计|税务)", r"(?i)^(SQL|EXCEL|BI|Python|Java|R语言|SPSS)$",
+                   r"^(经营|销售|基金|员工|业务|客户|产品|项目|互联网|O2O)"]
+COMPANY_NOT_PERSON = ("女士", "先生", "经理", "总监", "HR", "招聘")
+
+
+def _is_salary_line(x: Column) -> Column:
+    has_range = x.rlike(r"[\d.]+[-~至到][\d.]+")
+    unit = x.contains("万") | F.lower(x).contains("k") | x.contains("千") | x.rlike(r"\d+-\d+元$")
+    return (x.contains("元/天") & x.rlike(r"\d")) | (has_range & unit)
+
+
+def _looks_like_company(x: Column, min_len: int = 6) -> Column:
+    suspect = None
+    for p in COMPANY_SUSPECT:
+        hit = x.rlike(p) & (F.length(x) < 15)
+        suspect = hit if suspect is None else suspect | hit
+    person = None
+    for w in COMPANY_NOT_PERSON:
+        hit = x.contains(w)
+        person = hit if person is None else person | hit
+    return (F.length(x) >= min_len) & ~x.rlike(CARD_SKILL) & ~suspect & ~person
+
+
+def classify_card_lines(cards: DataFrame, lines_col: str = "lines") -> DataFrame:
+    """Posting fields from the unlabelled lines of text cards.
+
+    Line 1 is the title.  Recruiter, badge and number-only lines are skipped.
+    The first salary-like line is the salary ('面议' anywhere means
+    negotiable); location, degree, experience, size and ownership lines are
+    recognised by pattern (the last one of each kind wins); the first
+    remaining line of at least six characters that is not a skill is the
+    company; other lines of 2-29 characters are tags.  A missing or
+    suspicious company is replaced by the last company-like tag.
+    """
+    lines = F.col(lines_col)
+    body = F.filter(F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
+                                lambda x, i: F.struct(x.alias("t"), i.alias("i"))),
+                    lambda s: s["t"].isNotNull() & (F.length(s["t"]) > 1) & ~s["t"].rlike(CARD_RECRUITER)
+                    & ~s["t"].rlike(CARD_BADGE) & ~s["t"].rlike(r"^[\d,.]+$"))
+    df = cards.where(F.size(lines) > 0).select("card_id", lines.getItem(0).alias("job_name"), body.alias("_b"))
+    nego = F.filter("_b", lambda s: s["t"] == "面议")
+    first_nego = F.coalesce(F.try_element_at(F.transform(nego, lambda s: s["i"]), F.lit(1)), F.lit(1 << 30))
+    sal = F.filter("_b", lambda s: (s["t"] != "面议") & _is_salary_line(s["t"]))
+    first_sal = F.try_element_at(sal, F.lit(1))
+    df = df.withColumn("_sal_i", F.when(first_sal["i"] < first_nego, first_sal["i"]))
+    df = df.withColumn("salary_str", F.when(F.size(nego) > 0, F.lit("面议"))
+                       .otherwise(F.coalesce(first_sal["t"], F.lit(""))))
+    rest = F.filter("_b", lambda s: (s["t"] != "面议") & ~(F.coalesce(s["i"] == F.col("_sal_i"), F.lit(False))))
+
+    def kind(x: Column) -> Column:
+        return (F.when(x.contains("·") & (F.length(x) < 30), "location").when(x.rlike(CARD_EDUCATION), "education")
+                .when(x.rlike(CARD_EXPERIENCE), "experience").when(x.rlike(CARD_SIZE), "size")
+                .when(x.rlike(CARD_OWNERSHIP), "ownership").otherwise("other"))
+
+    df = df.withColumn("_r", F.transform(rest, lambda s: F.struct(s["t"].alias("t"), s["i"].alias("i"),
+                                                                  kind(s["t"]).alias("k"))))
+    last = lambda k: F.coalesce(F.try_element_at(F.filter("_r", lambda s: s["k"] == k), F.lit(-1))["t"], F.lit(""))
+    others = F.filter("_r", lambda s: s["k"] == "other")
+    comp = F.try_element_at(F.filter(others, lambda s: (F.length(s["t"]) >= 6) & ~s["t"].rlike(CARD_SKILL)), F.lit(1))
+    df = df.withColumn("_c", comp)
+    tags = F.filter(others, lambda s: ~F.coalesce(s["i"] == F.col("_c")["i"], F.lit(False))
+                    & (F.length(s["t"]) >= 2) & (F.length(s["t"]) < 30))
+    df = df.select("card_id", "job_name", "salary_str", last("location").alias("location"),
+                   last("education").alias("education_raw"), last("experience").alias("work_year_raw"),
+                   last("size").alias("com_size_raw"), last("ownership").alias("com_type_raw"),
+                   F.coalesce(F.col("_c")["t"], F.lit("")).alias("_company"), tags.alias("_tags"))
+    suspect = None
+    for p in COMPANY_SUSPECT:
+        hit = F.col("_company").rlike(p) & (F.length("_company") < 15)
+        suspect = hit if suspect is None else suspect | hit
+    pick_any = F.try_element_at(F.filter(F.reverse("_tags"), lambda s: _looks_like_company(s["t"])), F.lit(1))
+    pick_long = F.try_element_at(F.filter(F.reverse("_tags"), lambda s: _looks_like_company(s["t"], 8)), F.lit(1))
+    repl = F.when(F.col("_company") == "", pick_any).when(suspect, pick_long)
+    df = df.withColumn("_repl", repl)
+    return df.select(
+        "card_id", "job_name", "salary_str", "location", "education_raw", "work_year_raw",
+        F.coalesce(F.col("_repl")["t"], F.col("_company")).alias("company"), "com_type_raw", "com_size_raw",
+        F.transform(F.filter("_tags", lambda s: ~F.coalesce(s["i"] == F.col("_repl")["i"], F.lit(False))),
+                    lambda s: s["t"]).alias("tags"))
+
+
+def text_card_postings(cards: DataFrame) -> DataFrame:
+    """Text cards as postings rows (extended salary dialect, band labels)."""
+    parsed = classify_card_lines(cards.where(F.col("source") == "text"))
+    sal = salary_extended("salary_str")
+    loc = split_area("location")
+    return parsed.select(
+        F.col("card_id").alias("id"), F.coalesce("job_name", F.lit("")).alias("job_name"),
+        F.coalesce("company", F.lit("")).alias("com_name"), sal["lower"].alias("salary_lower"),
+        sal["high"].alias("salary_high"), education_extended("education_raw").alias("education"),
+        work_year_bands("work_year_raw").alias("work_year"), industry_from_name("company").alias("com_type"),
+        company_size_band("com_size_raw").alias("com_size"), F.array_join("tags", "/").alias("job_benefits"),
+        loc["city"].alias("city"), loc["district"].alias("district")) \
+        .withColumn("job_area", F.concat_ws("·", "city", "district"))
+
+
+def multi_source_merge(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse list and text cards, keep one per (job, company), and upsert text cards into the list postings.
+
+    Text cards with a blank job or company are skipped; the first card per
+    key wins.  Returns the merged table (with ``origin``) and one row of
+    counts: updated, inserted and fills per field.
+    """
+    listed = clean_postings(cards)
+    text = text_card_postings(cards).where((F.col("job_name") != "") & (F.col("com_name") != ""))
+    text = text.groupBy("job_name", "com_name").agg(F.min(F.struct(*[F.col(c) for c in POSTING_COLS])).alias("r")) \
+        .select("r.*")
+    merged = merge_fill(listed, text)
+    return merged, merge_counts(merged, listed)
+
+
+def run_classify_card_lines(spark, base):
+    return classify_card_lines(_cards(spark, base).where(F.col("source") == "text"))
+
+
+def run_postings_multi_source_merge(spark, base):
+    path = output_dir(spark, "postings_multi_source")
+    merged, counts = multi_source_merge(_cards(spark, base))
+    io.write_table(merged, path)
+    return spark.read.parquet(path)
