@@ -494,22 +494,27 @@ FROM b LEFT JOIN c ON c.col = b.col AND c.grp = b.grp AND c.bin = b.bin
 
 
 def correlations(df: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Pearson correlation for every ordered pair of columns, in one aggregate pass."""
+    """Pearson correlation for every ordered pair of columns, from one distributed pass.
+
+    MLlib accumulates the (columns x columns) moment matrix with a tree
+    aggregate; only that small matrix reaches the driver.  A constant column
+    has no correlation (NULL), including with itself.  Rows with a NULL in any
+    of the columns are left out.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
     cols = list(cols)
-    aggs = [F.stddev_pop(c).alias(f"s__{c}") for c in cols]
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs += [F.corr(a, b).alias(f"c__{a}__{b}") for a, b in pairs]
-    one = df.agg(*aggs)
-    entries = []
-    for a in cols:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(a).alias("col_b"),
-                                F.when(F.col(f"s__{a}") > 0, F.lit(1.0)).alias("corr")))
-    for a, b in pairs:
-        ok = (F.col(f"s__{a}") > 0) & (F.col(f"s__{b}") > 0)
-        v = F.when(ok, F.col(f"c__{a}__{b}"))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), v.alias("corr")))
-        entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), v.alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
+    vec = VectorAssembler(inputCols=cols, outputCol="_f", handleInvalid="skip").transform(
+        df.select(*[F.col(c).cast("double") for c in cols]))
+    matrix = Correlation.corr(vec, "_f", "pearson").first()[0].toArray()
+    spread = df.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            ok = (spread[a] or 0) > 0 and (spread[b] or 0) > 0
+            v = float(matrix[i][j]) if ok else None
+            rows.append((a, b, 1.0 if ok and i == j else (None if v is not None and v != v else v)))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 FEATURE_CORRELATIONS_SQL = _union_sql(

@@ -39,6 +39,16 @@ SUBJECT_RATINGS_SQL = ("SELECT * FROM subject_ratings WHERE rating IS NOT NULL "
 
 # ---------------------------------------------------------------- inputs
 
+def catalogue_rank(per_subject: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Number per-subject rows in one ordered window.
+
+    The input has at most one row per catalogued subject (a small fixed
+    catalogue), so a single window partition is cheap and avoids the
+    sampling pass of a range-partitioned rank.
+    """
+    return per_subject.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def study_rows(study: DataFrame) -> DataFrame:
     """One row per study id."""
     return study.dropDuplicates(["id"])
@@ -213,8 +223,10 @@ def subject_rating_ranking(ratings: DataFrame, subjects: DataFrame, min_mean: fl
     per = per.withColumn("avg_rating", F.round("_mean", 1)) \
         .join(subjects.select(F.col("id").alias("subject_id"), "name"), "subject_id")
     order = [F.desc("avg_rating"), F.desc("raters"), F.asc("subject_id")]
-    return top_k(per, order, k).select("rank", "subject_id", "name", "raters", "rating_count",
-                                       "avg_rating")
+    ranked = catalogue_rank(per, order)
+    if k is not None:
+        ranked = ranked.where(F.col("rank") <= k)
+    return ranked.select("rank", "subject_id", "name", "raters", "rating_count", "avg_rating")
 
 
 SUBJECT_RATING_RANKING_SQL = f"""
@@ -312,7 +324,7 @@ def learner_recommendations(learners: DataFrame, study: DataFrame, ratings: Data
     cand = (rated.where(F.col("rating") >= 4).groupBy("subject_id")
             .agg(F.round(F.avg("rating"), 1).alias("score"), F.count(F.lit(1)).alias("support"))
             .join(subjects.select(F.col("id").alias("subject_id"), "name"), "subject_id"))
-    cand = with_global_rank(cand, [F.desc("score"), F.desc("support"), F.asc("subject_id")], "pos")
+    cand = catalogue_rank(cand, [F.desc("score"), F.desc("support"), F.asc("subject_id")], "pos")
     n_cand = cand.agg(F.count(F.lit(1)).alias("n_cand"))
     users = learners.select(F.col("id").alias("user_id"), F.col("username").alias("creator"))
     studied = (study_rows(study).where(F.col("subject_id").isNotNull())
