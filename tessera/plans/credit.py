@@ -70,6 +70,14 @@ def cleaning_counts(df: DataFrame) -> DataFrame:
         "duplicate_rows", F.col("rows") - F.col("_distinct")).drop("_distinct")
 
 
+CREDIT_CLEANING_COUNTS_SQL = f"""
+SELECT count_if(education IN (0, 5, 6))::BIGINT AS education_recoded, count_if(marriage = 0)::BIGINT AS marriage_recoded,
+  {', '.join(f'count_if({b} < 0)::BIGINT AS {b}_clipped' for b in BILL)}, count(*)::BIGINT AS rows,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(FEATURE_COLUMNS)} FROM credit_accounts)))::BIGINT AS duplicate_rows
+FROM credit_accounts
+"""
+
+
 CLEAN_CREDIT_SQL = f"""
 SELECT id, limit_bal, sex, CASE WHEN education IN (0, 5, 6) THEN 4 ELSE education END AS education,
   CASE WHEN marriage = 0 THEN 3 ELSE marriage END AS marriage, age, {', '.join(PAY)},
@@ -597,6 +605,10 @@ def run_clean_credit(spark, base):
     return clean_credit(_credit(spark, base))
 
 
+def run_credit_cleaning_counts(spark, base):
+    return cleaning_counts(_credit(spark, base))
+
+
 def run_history_features(spark, base):
     return history_features(clean_credit(_credit(spark, base)))
 

@@ -965,6 +965,17 @@ def run_incremental_postings_upsert(spark, base):
     return incremental_postings_upsert(spark, _cards(spark, base), path=output_dir(spark, "postings_merged"))
 
 
+def run_postings_upsert_counts(spark, base):
+    cards = _cards(spark, base)
+    at = F.to_timestamp(F.lit(UPSERT_AS_OF))
+    target = clean_postings(cards.where(F.col("crawled_at") < at))
+    return merge_counts(incremental_postings_upsert(spark, cards), target)
+
+
+def run_company_backfill_counts(spark, base):
+    return company_backfill(_postings(spark, base), load(spark, base, "company_registry"))[1]
+
+
 def run_registry_fill(spark, base):
     return registry_fill(_postings(spark, base), load(spark, base, "company_registry"))
 

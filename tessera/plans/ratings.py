@@ -100,6 +100,18 @@ def load_validate(ratings: DataFrame, out_path: str) -> tuple[DataFrame, dict[st
     return valid.select(*RATING_COLS, "rated_at"), counts
 
 
+def rating_quarantine(ratings: DataFrame) -> DataFrame:
+    """Rejected raw ratings with the reason ('null_field' wins over 'rating_out_of_range')."""
+    return ratings.select(*RATING_COLS, rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
+RATING_QUARANTINE_SQL = """
+SELECT user_id, movie_id, rating, ts,
+  CASE WHEN movie_id IS NULL OR rating IS NULL OR ts IS NULL THEN 'null_field' ELSE 'rating_out_of_range' END AS reason
+FROM ratings WHERE movie_id IS NULL OR rating IS NULL OR ts IS NULL OR rating NOT IN (1, 2, 3, 4, 5)
+"""
+
+
 # ---------------------------------------------------------------- movie helpers
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -654,6 +666,10 @@ def run_ratings_report(spark: SparkSession, base: str) -> DataFrame:
                           database_url(spark, "ratings_report"))
 
 
+def run_rating_quarantine(spark, base):
+    return rating_quarantine(load(spark, base, "ratings"))
+
+
 def run_dataset_summary(spark, base):
     movies, viewers = _tables(spark, base, "movies", "viewers")
     return dataset_summary(_valid(spark, base), movies, viewers)
