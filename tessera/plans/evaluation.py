@@ -157,10 +157,12 @@ def class_review(preds: DataFrame, max_recall: float = 0.3, classes: int = 6, ex
     weak = top_k(m.where(F.col("recall") < max_recall), [F.asc("recall"), F.asc("label")], classes, "_r")
     wrong = preds.where(F.col("true_label") != F.col("pred_label")).join(
         weak.select(F.col("label").alias("true_label")), "true_label", "left_semi")
-    ex = wrong.groupBy(F.col("true_label").alias("label")).agg(
-        F.count(F.lit(1)).alias("errors"),
-        F.transform(F.slice(F.sort_array(F.collect_list(F.struct("item_id", "path"))), 1, examples),
-                    lambda s: s["path"]).alias("examples"))
+    errors = wrong.groupBy(F.col("true_label").alias("label")).agg(F.count(F.lit(1)).alias("errors"))
+    firsts = wrong.withColumn("_e", F.row_number().over(Window.partitionBy("true_label").orderBy("item_id"))) \
+        .where(F.col("_e") <= examples)
+    ex = firsts.groupBy(F.col("true_label").alias("label")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("item_id", "path"))), lambda s: s["path"]).alias("examples")) \
+        .join(errors, "label")
     tw = wrong.groupBy("true_label", "pred_label").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy(F.col("true_label").alias("label")).agg(
             F.min(F.struct((-F.col("n")).alias("k"), F.col("pred_label").alias("p"))).alias("_t"))
@@ -172,6 +174,25 @@ def class_review(preds: DataFrame, max_recall: float = 0.3, classes: int = 6, ex
     return perfect.unionByName(weak_rows)
 
 
+CLASS_REVIEW_SQL = _CLASS_SQL + """,
+first AS (SELECT true_label AS label, arg_min(path, item_id) AS p FROM predictions GROUP BY 1),
+w AS (SELECT * FROM predictions WHERE true_label <> pred_label),
+weak AS (SELECT * FROM m WHERE support > 0 AND recall < 0.3 ORDER BY recall, label LIMIT 6),
+ex AS (SELECT true_label AS label, count(*) AS errors, list(path ORDER BY item_id)[1:4] AS examples FROM w GROUP BY 1),
+tw AS (SELECT label, pred_label AS top_wrong FROM (
+         SELECT true_label AS label, pred_label,
+           row_number() OVER (PARTITION BY true_label ORDER BY count(*) DESC, pred_label) AS r
+         FROM w GROUP BY 1, 2) WHERE r = 1)
+SELECT 'perfect' AS kind, m.label, m.name, round(m.recall, 4) AS recall, 0::BIGINT AS errors, [first.p] AS examples,
+  NULL::INTEGER AS top_wrong
+FROM m JOIN first ON first.label = m.label WHERE m.support > 0 AND m.recall = 1
+UNION ALL
+SELECT 'weak', weak.label, weak.name, round(weak.recall, 4), coalesce(ex.errors, 0)::BIGINT,
+  coalesce(ex.examples, []::VARCHAR[]), tw.top_wrong::INTEGER
+FROM weak LEFT JOIN ex ON ex.label = weak.label LEFT JOIN tw ON tw.label = weak.label
+"""
+
+
 def top_k_classes(emb: DataFrame, n_logits: int = 10, k: int = 5) -> DataFrame:
     """Softmax over the first ``n_logits`` components and the k most probable classes."""
     logits = F.slice(F.col("embedding"), 1, n_logits)
