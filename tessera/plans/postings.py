@@ -130,69 +130,119 @@ def _trunc(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def salary_basic(salary: str | Column) -> Column:
-    """Monthly (lower, high) in thousands, basic dialect, as a struct of ints."""
-    raw = F.col(salary) if isinstance(salary, str) else salary
+def _none() -> Column:
+    return F.struct(F.lit(None).cast("int").alias("lower"), F.lit(None).cast("int").alias("high"))
+
+
+def _basic_text(raw: Column) -> Column:
     s = F.regexp_replace(F.regexp_replace(raw, r"^\s+|\s+$", ""), " ", "")
     s = F.regexp_replace(s, "·1[3-6]薪", "")
-    s = F.replace(F.replace(F.replace(s, F.lit("万/月"), F.lit("万")), F.lit("千/月"), F.lit("千")),
-                  F.lit("/月"), F.lit(""))
-    p1 = NUM + r"千\s*" + SEP + r"\s*" + NUM + "万"
-    p2 = "(?i)" + NUM + r"\s*" + SEP + r"\s*" + NUM + r"\s*(万|千|K)?"
-    p3 = "(?i)" + NUM + r"\s*(万|千|K)\s*以上"
-    a1, b1 = _num(F.regexp_extract(s, p1, 1)), _num(F.regexp_extract(s, p1, 2))
-    m2 = F.when(F.regexp_extract(s, p2, 3) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
-    a2, b2 = _num(F.regexp_extract(s, p2, 1)) * m2, _num(F.regexp_extract(s, p2, 2)) * m2
-    v3 = _num(F.regexp_extract(s, p3, 1)) * F.when(F.regexp_extract(s, p3, 2) == "万", F.lit(10.0)) \
-        .otherwise(F.lit(1.0))
-    ok1 = s.rlike(p1) & a1.isNotNull() & b1.isNotNull()
-    ok2 = s.rlike(p2) & (a2 > 0) & (b2 > 0)
-    ok3 = s.rlike(p3) & v3.isNotNull()
+    return F.replace(F.replace(F.replace(s, F.lit("万/月"), F.lit("万")), F.lit("千/月"), F.lit("千")),
+                     F.lit("/月"), F.lit(""))
+
+
+_B1 = NUM + r"千\s*" + SEP + r"\s*" + NUM + "万"
+_B2 = "(?i)" + NUM + r"\s*" + SEP + r"\s*" + NUM + r"\s*(万|千|K)?"
+_B3 = "(?i)" + NUM + r"\s*(万|千|K)\s*以上"
+
+
+def _basic_parts(s: Column) -> Column:
+    """Numbers captured by each basic-dialect rule (NULL when the rule does not match)."""
+    m2 = F.when(F.regexp_extract(s, _B2, 3) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
+    m3 = F.when(F.regexp_extract(s, _B3, 2) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
+    hit = lambda p, v: F.when(s.rlike(p), v)
+    return F.struct(hit(_B1, _num(F.regexp_extract(s, _B1, 1))).alias("a1"),
+                    hit(_B1, _num(F.regexp_extract(s, _B1, 2))).alias("b1"),
+                    hit(_B2, _num(F.regexp_extract(s, _B2, 1)) * m2).alias("a2"),
+                    hit(_B2, _num(F.regexp_extract(s, _B2, 2)) * m2).alias("b2"),
+                    hit(_B3, _num(F.regexp_extract(s, _B3, 1)) * m3).alias("v3"))
+
+
+def _basic_pick(raw: Column, m: Column) -> Column:
     pair = lambda lo, hi: F.struct(_trunc(lo).alias("lower"), _trunc(hi).alias("high"))
-    none = F.struct(F.lit(None).cast("int").alias("lower"), F.lit(None).cast("int").alias("high"))
-    return (F.when(raw.isNull() | (F.trim(raw) == ""), none)
-            .when(ok1, pair(a1, b1 * 10)).when(ok2, pair(a2, b2)).when(ok3, pair(v3, v3 * 2))
-            .otherwise(none))
+    return (F.when(raw.isNull() | (F.trim(raw) == ""), _none())
+            .when(m["a1"].isNotNull() & m["b1"].isNotNull(), pair(m["a1"], m["b1"] * 10))
+            .when((m["a2"] > 0) & (m["b2"] > 0), pair(m["a2"], m["b2"]))
+            .when(m["v3"].isNotNull(), pair(m["v3"], m["v3"] * 2))
+            .otherwise(_none()))
 
 
-def salary_extended(salary: str | Column) -> Column:
-    """Monthly (lower, high) in thousands, extended dialect with daily and yuan pay."""
+def salary_basic(salary: str | Column) -> Column:
+    """Monthly (lower, high) in thousands, basic dialect, as a struct of ints.
+
+    A single expression, for small inputs; ``add_salary`` evaluates the same
+    rules in stages so each intermediate is computed once per row.
+    """
     raw = F.col(salary) if isinstance(salary, str) else salary
+    return _basic_pick(raw, _basic_parts(_basic_text(raw)))
+
+
+_E1 = NUM + "-" + NUM + "元/天"
+_E2 = r"^(\d+)\s*" + SEP + r"\s*(\d+)\s*元$"
+_E3 = NUM + r"千\s*" + SEP + r"\s*" + NUM + "万"
+_E4 = "(?i)^" + NUM + r"\s*" + SEP + r"\s*" + NUM + r"\s*(万|千|K)?$"
+_E5 = NUM + r"\s*(万|K|k)\s*以上"
+
+
+def _extended_text(raw: Column) -> Column:
     s = F.regexp_replace(F.regexp_replace(raw, r"^\s+|\s+$", ""), " ", "")
-    s = F.regexp_replace(s, r"·\d+薪", "")
-    p1 = NUM + "-" + NUM + "元/天"
-    p2 = r"^(\d+)\s*" + SEP + r"\s*(\d+)\s*元$"
-    p3 = NUM + r"千\s*" + SEP + r"\s*" + NUM + "万"
-    p4 = "(?i)^" + NUM + r"\s*" + SEP + r"\s*" + NUM + r"\s*(万|千|K)?$"
-    p5 = NUM + r"\s*(万|K|k)\s*以上"
-    daily = _trunc(_num(F.regexp_extract(s, p1, 2))) * F.lit(22) / F.lit(1000)
-    lo2 = _trunc(F.regexp_extract(s, p2, 1).try_cast("double") / 1000)
-    hi2 = _trunc(F.regexp_extract(s, p2, 2).try_cast("double") / 1000)
-    a3, b3 = _num(F.regexp_extract(s, p3, 1)), _num(F.regexp_extract(s, p3, 2))
-    m4 = F.when(F.regexp_extract(s, p4, 3) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
-    lo4 = _trunc(_num(F.regexp_extract(s, p4, 1)) * m4)
-    hi4 = _trunc(_num(F.regexp_extract(s, p4, 2)) * m4)
-    v5 = _trunc(_num(F.regexp_extract(s, p5, 1)) * F.when(F.regexp_extract(s, p5, 2) == "万", F.lit(10.0))
-                .otherwise(F.lit(1.0)))
+    return F.regexp_replace(s, r"·\d+薪", "")
+
+
+def _extended_parts(s: Column) -> Column:
+    hit = lambda p, v: F.when(s.rlike(p), v)
+    m4 = F.when(F.regexp_extract(s, _E4, 3) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
+    m5 = F.when(F.regexp_extract(s, _E5, 2) == "万", F.lit(10.0)).otherwise(F.lit(1.0))
+    return F.struct(
+        hit(_E1, _trunc(_num(F.regexp_extract(s, _E1, 2))) * F.lit(22) / F.lit(1000)).alias("daily"),
+        hit(_E2, _trunc(F.regexp_extract(s, _E2, 1).try_cast("double") / 1000)).alias("lo2"),
+        hit(_E2, _trunc(F.regexp_extract(s, _E2, 2).try_cast("double") / 1000)).alias("hi2"),
+        hit(_E3, _num(F.regexp_extract(s, _E3, 1))).alias("a3"),
+        hit(_E3, _num(F.regexp_extract(s, _E3, 2))).alias("b3"),
+        hit(_E4, _trunc(_num(F.regexp_extract(s, _E4, 1)) * m4)).alias("lo4"),
+        hit(_E4, _trunc(_num(F.regexp_extract(s, _E4, 2)) * m4)).alias("hi4"),
+        hit(_E5, _trunc(_num(F.regexp_extract(s, _E5, 1)) * m5)).alias("v5"))
+
+
+def _extended_pick(raw: Column, m: Column) -> Column:
     in_range = lambda v: (v >= 1) & (v < 500)
     pair = lambda lo, hi: F.struct(lo.cast("int").alias("lower"), hi.cast("int").alias("high"))
     ordered = lambda lo, hi: pair(F.least(lo, hi), F.greatest(lo, hi))
-    none = F.struct(F.lit(None).cast("int").alias("lower"), F.lit(None).cast("int").alias("high"))
-    return (F.when(raw.isNull() | (F.trim(raw) == "") | (raw == "面议"), none)
-            .when(s.rlike(p1) & daily.isNotNull(),
-                  pair(F.greatest(F.lit(1), _trunc(daily * 0.7)), F.greatest(F.lit(2), _trunc(daily))))
-            .when(s.rlike(p2) & in_range(lo2) & in_range(hi2), ordered(lo2, hi2))
-            .when(s.rlike(p3) & a3.isNotNull() & b3.isNotNull(), pair(_trunc(a3), _trunc(b3 * 10)))
-            .when(s.rlike(p4) & in_range(lo4) & in_range(hi4), ordered(lo4, hi4))
-            .when(s.rlike(p5) & v5.isNotNull(), pair(v5, _trunc(v5 * 2)))
-            .otherwise(none))
+    return (F.when(raw.isNull() | (F.trim(raw) == "") | (raw == "面议"), _none())
+            .when(m["daily"].isNotNull(), pair(F.greatest(F.lit(1), _trunc(m["daily"] * 0.7)),
+                                               F.greatest(F.lit(2), _trunc(m["daily"]))))
+            .when(in_range(m["lo2"]) & in_range(m["hi2"]), ordered(m["lo2"], m["hi2"]))
+            .when(m["a3"].isNotNull() & m["b3"].isNotNull(), pair(_trunc(m["a3"]), _trunc(m["b3"] * 10)))
+            .when(in_range(m["lo4"]) & in_range(m["hi4"]), ordered(m["lo4"], m["hi4"]))
+            .when(m["v5"].isNotNull(), pair(m["v5"], _trunc(m["v5"] * 2)))
+            .otherwise(_none()))
+
+
+def salary_extended(salary: str | Column) -> Column:
+    """Monthly (lower, high) in thousands, extended dialect with daily and yuan pay."""
+    raw = F.col(salary) if isinstance(salary, str) else salary
+    return _extended_pick(raw, _extended_parts(_extended_text(raw)))
+
+
+def add_salary(df: DataFrame, src: str, out: str = "_salary", dialect: str = "basic") -> DataFrame:
+    """Add a (lower, high) struct column parsed from ``src`` in three stages.
+
+    The normalised text and the per-rule captures are separate columns, so
+    Spark keeps them as separate projections instead of repeating the text
+    clean-up inside every rule (which would also exceed generated-code size
+    limits).
+    """
+    text, parts, pick = ((_basic_text, _basic_parts, _basic_pick) if dialect == "basic"
+                         else (_extended_text, _extended_parts, _extended_pick))
+    staged = df.withColumn("_sal_text", text(F.col(src)))
+    staged = staged.withColumn("_sal_parts", parts(F.col("_sal_text")))
+    return staged.withColumn(out, pick(F.col(src), F.col("_sal_parts"))).drop("_sal_text", "_sal_parts")
 
 
 def normalize_salary(cards: DataFrame, dialect: str = "basic") -> DataFrame:
-    fn = {"basic": salary_basic, "extended": salary_extended}[dialect]
-    return cards.select("card_id", "salary", fn("salary").alias("_s")) \
-        .select("card_id", "salary", F.col("_s.lower").alias("salary_lower"),
-                F.col("_s.high").alias("salary_high"))
+    parsed = add_salary(cards.select("card_id", "salary"), "salary", "_s", dialect)
+    return parsed.select("card_id", "salary", F.col("_s.lower").alias("salary_lower"),
+                         F.col("_s.high").alias("salary_high"))
 
 
 _SALARY_PREP_SQL = """replace(replace(replace(regexp_replace(regexp_replace(regexp_replace(
@@ -361,47 +411,50 @@ FROM m
 
 # ---------------------------------------------------------------- cleaned postings
 
-def _observe(df: DataFrame, obs: list[tuple[str, Observation]] | None, name: str) -> DataFrame:
-    if obs is None:
-        return df
-    o = Observation()
-    obs.append((name, o))
-    return df.observe(o, F.count(F.lit(1)).alias("rows"))
-
-
-def clean_postings(cards: DataFrame, observations: list[tuple[str, Observation]] | None = None
-                   ) -> DataFrame:
+def clean_postings(cards: DataFrame, observations: list[Observation] | None = None) -> DataFrame:
     """Cleaned postings from list cards: one row per (job_name, com_name), first card wins.
 
     Steps: parse salary (basic dialect) and drop missing or non-positive
     ranges, swap reversed ranges, keep 1 <= lower and high <= 200; label
     degree and experience; split company info; split the area into city and
-    district; then keep the lowest ``card_id`` per job and company.  When a
-    list of observations is passed, the row count after every step is
-    recorded there (filled once the result is computed).
+    district; then keep the lowest ``card_id`` per job and company among the
+    rows that passed.  The salary checks are folded into the de-duplicating
+    aggregate (rows that fail get no ordering key) instead of a filter, so
+    the optimizer has no filter to push below the parse and the parse runs
+    once per row.  When a list is passed, an observation with the row count
+    after every step is appended to it (filled once the result is computed).
     """
-    obs = observations
-    lst = _observe(cards.where(F.col("source") == "list"), obs, "list_cards")
-    sal = lst.withColumn("_s", salary_basic("salary"))
-    sal = _observe(sal.where(F.col("_s.lower").isNotNull() & F.col("_s.high").isNotNull()
-                             & (F.col("_s.lower") > 0) & (F.col("_s.high") > 0)), obs, "salary_parsed")
-    sal = sal.withColumn("salary_lower", F.least("_s.lower", "_s.high")) \
-        .withColumn("salary_high", F.greatest("_s.lower", "_s.high"))
-    sal = _observe(sal.where((F.col("salary_lower") >= 1) & (F.col("salary_high") <= 200)), obs,
-                   "salary_in_range")
+    lst = cards.where(F.col("source") == "list")
+    sal = add_salary(lst, "salary", "_s", "basic")
+    lower, high = F.col("_s.lower"), F.col("_s.high")
+    parsed = lower.isNotNull() & high.isNotNull() & (lower > 0) & (high > 0)
+    in_range = parsed & (F.least(lower, high) >= 1) & (F.greatest(lower, high) <= 200)
     comp = split_company_info("com_info")
     area = split_area("area")
     rows = sal.select(
         F.col("card_id").alias("id"), F.coalesce("title", F.lit("")).alias("job_name"),
-        F.coalesce("company", F.lit("")).alias("com_name"), "salary_lower", "salary_high",
+        F.coalesce("company", F.lit("")).alias("com_name"),
+        F.least(lower, high).alias("salary_lower"), F.greatest(lower, high).alias("salary_high"),
         education_basic("education").alias("education"), work_year_basic("experience").alias("work_year"),
         comp["com_type"].alias("com_type"), comp["com_size"].alias("com_size"),
         F.coalesce("tags", F.lit("")).alias("job_benefits"), area["city"].alias("city"),
-        area["district"].alias("district"))
+        area["district"].alias("district"), parsed.alias("_parsed"),
+        F.when(in_range, F.col("card_id")).alias("_order"))
+    if observations is not None:
+        steps = Observation()
+        observations.append(steps)
+        rows = rows.observe(steps, F.count(F.lit(1)).alias("list_cards"),
+                            F.count_if(F.col("_parsed")).alias("salary_parsed"),
+                            F.count(F.col("_order")).alias("salary_in_range"))
     rows = rows.withColumn("job_area", F.concat_ws("·", "city", "district"))
     first = rows.groupBy("job_name", "com_name").agg(
-        F.min(F.struct(*[F.col(c) for c in POSTING_COLS])).alias("r")).select("r.*")
-    return _observe(first, obs, "deduplicated")
+        F.min_by(F.struct(*[F.col(c) for c in POSTING_COLS]), F.col("_order")).alias("r")) \
+        .where(F.col("r").isNotNull()).select("r.*")
+    if observations is not None:
+        done = Observation()
+        observations.append(done)
+        first = first.observe(done, F.count(F.lit(1)).alias("deduplicated"))
+    return first
 
 
 def coverage_report(postings: DataFrame, cols: Sequence[str] = ("education", "work_year", "com_type",
@@ -416,13 +469,13 @@ def coverage_report(postings: DataFrame, cols: Sequence[str] = ("education", "wo
 def postings_clean_load(spark: SparkSession, cards: DataFrame, path: str, jdbc_url: str | None = None
                         ) -> tuple[DataFrame, dict]:
     """Build the cleaned postings, write them (file and, if given, database) and log counts."""
-    obs: list[tuple[str, Observation]] = []
+    obs: list[Observation] = []
     postings = clean_postings(cards, obs)
     io.write_table(postings, path)
     written = spark.read.parquet(path)
     if jdbc_url:
         io.write_jdbc(written, jdbc_url, "postings", truncate=True)
-    log = {name: o.get.get("rows") for name, o in obs}
+    log = {name: value for o in obs for name, value in o.get.items()}
     log["coverage"] = coverage_report(written).first().asDict()
     return written, log
 
@@ -1130,8 +1183,9 @@ def classify_card_lines(cards: DataFrame, lines_col: str = "lines") -> DataFrame
 
 def text_card_postings(cards: DataFrame) -> DataFrame:
     """Text cards as postings rows (extended salary dialect, band labels)."""
-    parsed = classify_card_lines(cards.where(F.col("source") == "text"))
-    sal = salary_extended("salary_str")
+    parsed = add_salary(classify_card_lines(cards.where(F.col("source") == "text")), "salary_str", "_sal",
+                        "extended")
+    sal = F.col("_sal")
     loc = split_area("location")
     return parsed.select(
         F.col("card_id").alias("id"), F.coalesce("job_name", F.lit("")).alias("job_name"),
