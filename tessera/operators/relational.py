@@ -169,8 +169,10 @@ def hash_rank_within(df: DataFrame, keys: Sequence[str], id_cols: Sequence[str],
     """Exact 1-based rank of each row within its group by a seeded hash.
 
     Rows are placed in ``buckets`` hash ranges; a window ranks rows only inside
-    (group, bucket), and a small table of per-bucket counts supplies each
-    bucket's offset, so no group is ranked in a single task.
+    (group, bucket), and a table of per-bucket counts supplies each bucket's
+    offset, so no group is ranked in a single task.  The offsets table has up
+    to groups x buckets rows, so the join strategy is left to the planner
+    (adaptive execution broadcasts it when its measured size is small).
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
     b = F.pmod(F.floor((h.cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64 / buckets)),
@@ -182,7 +184,7 @@ def hash_rank_within(df: DataFrame, keys: Sequence[str], id_cols: Sequence[str],
         F.lit(0))).drop("_n")
     w = Window.partitionBy(*keys, "_b").orderBy("_h", *id_cols)
     ranked = hashed.withColumn("_pos", F.row_number().over(w))
-    return (ranked.join(F.broadcast(offsets), [*keys, "_b"])
+    return (ranked.join(offsets, [*keys, "_b"])
             .withColumn("hash_rank", F.col("_off") + F.col("_pos"))
             .drop("_h", "_b", "_pos", "_off"))
 
@@ -205,7 +207,9 @@ def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
     A range repartition on (keys, value) spreads every group, hot ones
     included, over balanced tasks; each row gets its position inside its task
-    plus the counts of the group's rows in earlier tasks.
+    plus the counts of the group's rows in earlier tasks.  The offsets table
+    holds one row per (task, group), so it grows with the number of groups
+    and its join strategy is left to the planner.
     """
     cols = [F.col(k) for k in keys] + [F.col(value)]
     parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
@@ -214,7 +218,7 @@ def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.drop("_n")), ["_pid", *keys])
+    return (local.join(offsets.drop("_n"), ["_pid", *keys])
             .withColumn("_rank", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off"))
 
 
