@@ -202,14 +202,15 @@ def word_count(df: DataFrame, column: str, sep: str = " ", out: str = "word") ->
     return tokens.where(F.col(out) != "").groupBy(out).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
     """Rows numbered 1..n within each key group by ``value``, without a per-group window.
 
     A range repartition on (keys, value) spreads every group, hot ones
     included, over balanced tasks; each row gets its position inside its task
     plus the counts of the group's rows in earlier tasks.  The offsets table
     holds one row per (task, group), so it grows with the number of groups
-    and its join strategy is left to the planner.
+    and its join strategy is left to the planner.  Also returns the group
+    sizes, summed from the same per-task counts.
     """
     cols = [F.col(k) for k in keys] + [F.col(value)]
     parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
@@ -218,8 +219,10 @@ def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.drop("_n"), ["_pid", *keys])
-            .withColumn("_rank", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off"))
+    ranked = (local.join(offsets.drop("_n"), ["_pid", *keys])
+              .withColumn("_rank", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off"))
+    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("n"))
+    return ranked, sizes
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -228,25 +231,26 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
     Only the two order statistics around each position are looked up, after
     one distributed sort; no group's values are ever gathered in one place.
-    NULL values are ignored.  Returns keys, ``n`` and one column per prob.
+    The wanted ranks (at most two per group and probability) form a small
+    table joined once with the ranked rows.  NULL values are ignored.
+    Returns keys, ``n`` and one column per prob.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = _ranked_by_range(vals, keys, "_v")
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    spark = df.sparkSession
-    pr = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_qi int, _p double")
-    want = sizes.join(F.broadcast(pr), how="inner", on=F.lit(True)).withColumn(
-        "_pos", F.col("_p") * (F.col("n") - 1))
-    want = want.withColumn("_lo", F.floor("_pos") + 1).withColumn("_hi", F.ceil("_pos") + 1) \
-        .withColumn("_frac", F.col("_pos") - F.floor("_pos"))
-    lo = ranked.select(*keys, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = ranked.select(*keys, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    got = want.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"]).withColumn(
-        "_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    out = got.groupBy(*keys, "n").pivot("_qi", list(range(len(probs)))).agg(F.first("_q"))
-    return out.select(*keys, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    ranked, sizes = _ranked_by_range(vals, keys, "_v")
+    pos = lambda p: F.lit(float(p)) * (F.col("n") - 1)
+    wanted = sizes.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
+        F.array((F.floor(pos(p)) + 1).cast("long"), (F.ceil(pos(p)) + 1).cast("long"))
+        for p in probs])))).alias("_rank"), "n")
+    hit = wanted.join(ranked, [*keys, "_rank"])
+    at = lambda r: F.max(F.when(F.col("_rank") == r, F.col("_v")))
+    got = hit.groupBy(*keys, "n").agg(*[c for i, p in enumerate(probs) for c in (
+        at(F.floor(pos(p)) + 1).alias(f"_lo{i}"), at(F.ceil(pos(p)) + 1).alias(f"_hi{i}"))])
+    frac = lambda p: pos(p) - F.floor(pos(p))
+    return got.select(*keys, "n", *[
+        (F.col(f"_lo{i}") + frac(p) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
+        for i, (p, nm) in enumerate(zip(probs, names))])
 
 
 def running_totals_global(df: DataFrame, order: Sequence[str | Column], values: Sequence[str],

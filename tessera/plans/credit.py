@@ -90,14 +90,13 @@ def _mean(cols: Sequence[Column]) -> Column:
     return sum(cols) / F.lit(float(len(cols)))
 
 
-def history_features(clean: DataFrame) -> DataFrame:
-    """Six-month delay, bill and payment history features per card holder."""
+def history_columns() -> list[Column]:
+    """Six-month delay, bill and payment history features, as row expressions."""
     delays = [F.greatest(F.col(p), F.lit(-1)) for p in PAY]
     bills = [F.col(b) for b in BILL]
     bill_avg = _mean(bills)
     var = sum((b - bill_avg) ** 2 for b in bills) / F.lit(5.0)
-    return clean.select(
-        "id",
+    return [
         _mean(delays).alias("pay_avg_delay"),
         (F.col("pay_0") - F.col("pay_6")).cast("int").alias("pay_delay_trend"),
         sum(F.when(F.col(p) >= 2, 1).otherwise(0) for p in PAY).cast("int").alias("pay_severe_delay_count"),
@@ -105,7 +104,12 @@ def history_features(clean: DataFrame) -> DataFrame:
         (F.col("bill_amt1") - F.col("bill_amt6")).alias("bill_trend"),
         (F.sqrt(var) / (bill_avg + 1)).alias("bill_cv"),
         _mean([F.col(p) for p in PAY_AMT]).alias("pay_amt_avg"),
-        (F.col("pay_amt1") - F.col("pay_amt6")).alias("pay_amt_trend"))
+        (F.col("pay_amt1") - F.col("pay_amt6")).alias("pay_amt_trend")]
+
+
+def history_features(clean: DataFrame) -> DataFrame:
+    """Six-month delay, bill and payment history features per card holder."""
+    return clean.select("id", *history_columns())
 
 
 _BILL_AVG_SQL = "(" + " + ".join(BILL) + ") / 6.0"
@@ -124,14 +128,18 @@ def _clip(c: Column, lo: float, hi: float) -> Column:
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def ratio_features(clean: DataFrame) -> DataFrame:
-    """Utilisation, repayment coverage and limit coverage per card holder."""
+def ratio_columns() -> list[Column]:
+    """Utilisation, repayment coverage and limit coverage, as row expressions."""
     bill_to_limit = F.col("bill_amt1") / (F.col("limit_bal") + 1)
     bill_avg = _mean([F.col(b) for b in BILL])
-    return clean.select(
-        "id", bill_to_limit.alias("bill_to_limit"), _clip(bill_to_limit, 0.0, 5.0).alias("credit_util_ratio"),
-        _clip(F.col("pay_amt1") / (F.col("bill_amt1") + 1), 0.0, 10.0).alias("repay_coverage"),
-        (F.col("limit_bal") / (bill_avg + 1)).alias("limit_coverage"))
+    return [bill_to_limit.alias("bill_to_limit"), _clip(bill_to_limit, 0.0, 5.0).alias("credit_util_ratio"),
+            _clip(F.col("pay_amt1") / (F.col("bill_amt1") + 1), 0.0, 10.0).alias("repay_coverage"),
+            (F.col("limit_bal") / (bill_avg + 1)).alias("limit_coverage")]
+
+
+def ratio_features(clean: DataFrame) -> DataFrame:
+    """Utilisation, repayment coverage and limit coverage per card holder."""
+    return clean.select("id", *ratio_columns())
 
 
 RATIO_FEATURES_SQL = f"""
@@ -143,9 +151,12 @@ FROM c
 
 
 def engineered(raw: DataFrame) -> DataFrame:
-    """Cleaned columns plus history and ratio features (not yet scaled)."""
-    clean = clean_credit(raw)
-    return clean.join(history_features(clean), "id").join(ratio_features(clean), "id")
+    """Cleaned columns plus history and ratio features (not yet scaled).
+
+    All features are functions of one row, so they are added in one
+    projection of the cleaned rows: no join, no shuffle.
+    """
+    return clean_credit(raw).select("*", *history_columns(), *ratio_columns())
 
 
 def fit_scaler(df: DataFrame, cols: Sequence[str] = SCALED) -> DataFrame:
