@@ -43,3 +43,28 @@ def test_top_k_shapes(spark, small):
     p = plan(ratings.top_genres_by_group(ratings._valid(spark, small), load(spark, small, "movies"),
                                          load(spark, small, "viewers")))
     assert "WindowGroupLimit" in p
+
+
+def test_salary_parse_stays_out_of_filters(spark, small):
+    from tessera.plans import postings as P
+    p = plan(P.clean_postings(load(spark, small, "job_cards")))
+    for line in p.split("\n"):
+        if "Filter" in line or "DataFilters" in line:
+            assert "RLIKE" not in line and "regexp" not in line, line
+
+
+def test_cleaning_steps_are_counted(spark, odd):
+    from pyspark.sql import functions as F
+    from tessera.plans import postings as P
+    cards = load(spark, odd, "job_cards")
+    obs = []
+    rows = P.clean_postings(cards, obs).count()
+    got = {k: v for o in obs for k, v in o.get.items()}
+    assert got["list_cards"] == cards.where(F.col("source") == "list").count()
+    assert got["list_cards"] >= got["salary_parsed"] >= got["salary_in_range"] >= got["deduplicated"] == rows
+
+
+def test_credit_features_are_one_projection(spark, small):
+    from tessera.plans import credit
+    p = plan(credit.credit_feature_build(load(spark, small, "credit_accounts"))[0])
+    assert "SortMergeJoin" not in p and "hashpartitioning" not in p
