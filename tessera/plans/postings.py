@@ -224,6 +224,18 @@ def salary_extended(salary: str | Column) -> Column:
     return _extended_pick(raw, _extended_parts(_extended_text(raw)))
 
 
+def salary_steps(dialect: str = "basic"):
+    """The (text, parts, pick) stages of a salary dialect.
+
+    ``text(raw)`` normalises the string, ``parts(text)`` captures each rule's
+    numbers and ``pick(raw, parts)`` chooses the (lower, high) struct.  Callers
+    that keep each stage's result (columns, or struct fields inside arrays)
+    evaluate every stage once per value.
+    """
+    return ((_basic_text, _basic_parts, _basic_pick) if dialect == "basic"
+            else (_extended_text, _extended_parts, _extended_pick))
+
+
 def add_salary(df: DataFrame, src: str, out: str = "_salary", dialect: str = "basic") -> DataFrame:
     """Add a (lower, high) struct column parsed from ``src`` in three stages.
 
@@ -232,8 +244,7 @@ def add_salary(df: DataFrame, src: str, out: str = "_salary", dialect: str = "ba
     clean-up inside every rule (which would also exceed generated-code size
     limits).
     """
-    text, parts, pick = ((_basic_text, _basic_parts, _basic_pick) if dialect == "basic"
-                         else (_extended_text, _extended_parts, _extended_pick))
+    text, parts, pick = salary_steps(dialect)
     staged = df.withColumn("_sal_text", text(F.col(src)))
     staged = staged.withColumn("_sal_parts", parts(F.col("_sal_text")))
     return staged.withColumn(out, pick(F.col(src), F.col("_sal_parts"))).drop("_sal_text", "_sal_parts")
