@@ -338,18 +338,20 @@ def quotes_from_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Field 0 is the name, field 2 the previous close and field 3 the price
     (zero-based).  Lines with an empty payload or fewer than four fields are
-    skipped; unreadable numbers become NULL.
+    skipped; unreadable numbers become NULL.  Each line yields zero or one
+    rows from a generator, so the skip rule is applied to the parsed line
+    and the patterns run once per line (a filter over parsed columns would
+    be pushed below the parse and repeat it).
     """
     m = F.regexp_extract(F.col(line_col), r'^\s*[^=]*?_?([A-Za-z0-9.]+)\s*=\s*"([^"]*)"', 1)
     payload = F.regexp_extract(F.col(line_col), r'="([^"]*)"', 1)
-    fields = F.split(payload, ",")
-    parsed = lines.select(*[c for c in lines.columns if c != line_col], m.alias("code"),
-                          payload.alias("_p"), fields.alias("_f"))
-    return (parsed.where((F.col("_p") != "") & (F.size("_f") >= 4))
-            .select(*[c for c in lines.columns if c != line_col], "code",
-                    F.col("_f")[0].alias("name"),
-                    F.col("_f")[2].try_cast("double").alias("prev_close"),
-                    F.col("_f")[3].try_cast("double").alias("price")))
+    parsed = F.transform(F.array(F.struct(m.alias("code"), payload.alias("_p"))),
+                         lambda q: q.withField("_f", F.split(q["_p"], ",")))
+    valid = F.filter(parsed, lambda q: (q["_p"] != "") & (F.size(q["_f"]) >= 4))
+    rows = F.transform(valid, lambda q: F.struct(
+        q["code"].alias("code"), q["_f"][0].alias("name"), q["_f"][2].try_cast("double").alias("prev_close"),
+        q["_f"][3].try_cast("double").alias("price")))
+    return lines.select(*[c for c in lines.columns if c != line_col], F.inline(rows))
 
 
 # ---------------------------------------------------------------- jobs on a table folder
