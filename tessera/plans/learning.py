@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.exprs import pct
 from tessera.operators.relational import attach_scalars, paginate, top_k, with_global_rank
-from tessera.session import output_dir
+from tessera.session import cut_lineage, output_dir
 from tessera.sources import io
 from tessera.sources.tables import load
 
@@ -318,18 +318,20 @@ def learner_recommendations(learners: DataFrame, study: DataFrame, ratings: Data
     positions, where ``s`` is how many candidates the learner studied; at
     least k unstudied ones are among them.  Short lists are topped up from the
     default list the same way, expanding ``k - p + b`` positions where ``b``
-    counts default entries sharing a name with the learner's picks.
+    counts default entries sharing a name with the learner's picks.  The
+    candidate and default lists, the studied pairs and the personal picks
+    each feed several branches, so each is checkpointed once.
     """
     rated = known_ratings(ratings, subjects)
     cand = (rated.where(F.col("rating") >= 4).groupBy("subject_id")
             .agg(F.round(F.avg("rating"), 1).alias("score"), F.count(F.lit(1)).alias("support"))
             .join(subjects.select(F.col("id").alias("subject_id"), "name"), "subject_id"))
-    cand = catalogue_rank(cand, [F.desc("score"), F.desc("support"), F.asc("subject_id")], "pos")
+    cand = cut_lineage(catalogue_rank(cand, [F.desc("score"), F.desc("support"), F.asc("subject_id")], "pos"))
     n_cand = cand.agg(F.count(F.lit(1)).alias("n_cand"))
     users = learners.select(F.col("id").alias("user_id"), F.col("username").alias("creator"))
-    studied = (study_rows(study).where(F.col("subject_id").isNotNull())
-               .select("creator", "subject_id").distinct().join(users, "creator")
-               .select("user_id", "subject_id"))
+    studied = cut_lineage(study_rows(study).where(F.col("subject_id").isNotNull())
+                          .select("creator", "subject_id").distinct().join(users, "creator")
+                          .select("user_id", "subject_id"))
     s_count = studied.join(cand.select("subject_id"), "subject_id").groupBy("user_id") \
         .agg(F.count(F.lit(1)).alias("s"))
     need = attach_scalars(users.select("user_id").join(s_count, "user_id", "left").fillna({"s": 0}), n_cand)
@@ -339,11 +341,12 @@ def learner_recommendations(learners: DataFrame, study: DataFrame, ratings: Data
     personal = (slots.join(cand, "pos").join(studied, ["user_id", "subject_id"], "left_anti"))
     personal = personal.withColumn("rank", F.row_number().over(
         Window.partitionBy("user_id").orderBy("pos"))).where(F.col("rank") <= k)
-    personal = personal.select("user_id", "rank", "subject_id", "name", "score",
-                               F.lit("personal").alias("source"))
+    personal = cut_lineage(personal.select("user_id", "rank", "subject_id", "name", "score",
+                                           F.lit("personal").alias("source")))
 
-    defaults = subject_rating_ranking(ratings, subjects, min_mean=4.0) \
-        .select(F.col("rank").alias("dpos"), "subject_id", "name", F.col("avg_rating").alias("score"))
+    defaults = cut_lineage(subject_rating_ranking(ratings, subjects, min_mean=4.0)
+                           .select(F.col("rank").alias("dpos"), "subject_id", "name",
+                                   F.col("avg_rating").alias("score")))
     name_counts = defaults.groupBy("name").agg(F.count(F.lit(1)).alias("b"))
     n_def = defaults.agg(F.count(F.lit(1)).alias("n_def"))
     p_stats = personal.groupBy("user_id").agg(F.count(F.lit(1)).alias("p"))

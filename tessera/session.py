@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,6 +65,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder.
+
+    The rows are computed once, written and read back, so a plan that uses
+    the frame in several branches does not recompute it from the sources,
+    and a lost executor does not force that recomputation either.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new, run-unique folder for a job's written tables.
 
