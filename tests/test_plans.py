@@ -68,3 +68,9 @@ def test_credit_features_are_one_projection(spark, small):
     from tessera.plans import credit
     p = plan(credit.credit_feature_build(load(spark, small, "credit_accounts"))[0])
     assert "SortMergeJoin" not in p and "hashpartitioning" not in p
+
+
+def test_recommendations_do_not_rescan_sources(spark, small):
+    df = learning.learner_recommendations(*[load(spark, small, n) for n in
+                                            ("learners", "study_records", "subject_ratings", "subjects")])
+    assert plan(df).count("FileScan") <= 2
