@@ -147,6 +147,6 @@ def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = scan_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     listed = F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
     base = F.filter(listed, lambda s: ~s.startswith("guarded"))
-    count = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    count = [F.expr(f"cast(size(filter(secrets, secret -> secret.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *count, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
                         F.array_join(listed, ",").alias("spans"))
