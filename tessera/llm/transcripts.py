@@ -35,7 +35,7 @@ NEXT = {
 #: Chance that a turn goes on after a line.
 STAYS = 0.6
 #: Chance of a marker of the own role, of another role, of an unknown name, and of none, at the first line of a turn and inside it.
-MARKED = {"first": (0.75, 0.002, 0.03, 0.218), "inside": (0.001, 0.001, 0.01, 0.988)}
+MARKED = {"first": (0.75, 0.002, 0.03, 0.218), "inside": (0.001, 0.001, 0.02, 0.978)}
 #: Chance of a blank line before the first line of a turn, and before a line inside it.
 GAP = {"first": 0.7, "inside": 0.05}
 #: Chance that a line ends with a question mark.
