@@ -59,15 +59,6 @@ def first_match(c: str | Column, rules: Sequence[tuple[Sequence[str], str]],
     return F.when(c.isNull(), F.lit(default)).otherwise(out)
 
 
-def band(c: str | Column, cuts: Sequence[tuple[float, str]], below: str) -> Column:
-    """Label by descending lower bounds: ``cuts = [(500, 'high'), (100, 'mid')]``."""
-    c = col_of(c)
-    expr = None
-    for bound, label in cuts:
-        expr = F.when(c >= bound, F.lit(label)) if expr is None else expr.when(c >= bound, F.lit(label))
-    return expr.otherwise(F.lit(below))
-
-
 def split_distinct(c: str | Column, sep_regex: str) -> Column:
     """Split text, trim parts, drop blanks and repeats keeping first-seen order."""
     parts = F.transform(F.split(F.coalesce(col_of(c), F.lit("")), sep_regex), lambda x: F.trim(x))

@@ -4,7 +4,7 @@ Everything here is a composition of DataFrame operators.  Rankings end with a
 unique key so results do not depend on partitioning, and no operator routes a
 whole table through one task: per-group top-k uses a window that Spark plans
 with a partial ``WindowGroupLimit`` before the shuffle, global rankings are
-computed per hash bucket plus bucket offsets, and scalar totals are attached
+computed per range of the order plus offsets, and scalar totals are attached
 from a one-row aggregate.
 """
 
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import col_of
+from tessera.session import cut_lineage
 
 
 def order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -39,33 +40,11 @@ def top_k(df: DataFrame, order: Sequence[str | Column], k: int | None,
     ``k=None`` every row is ranked by ``with_global_rank``.
     """
     if k is None:
-        return with_global_rank(df, order, rank_col)
+        return with_global_rank(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
     w = Window.orderBy(*order_cols(order))
     return df.orderBy(*order_cols(order)).limit(k).withColumn(rank_col, F.row_number().over(w))
 
 
-def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
-                     ) -> DataFrame:
-    """Number all rows by a total order without a single-partition window.
-
-    A range repartition sorts the data across tasks; each row's rank is its
-    position inside its partition plus the row counts of earlier partitions,
-    which come from a small per-partition count table.
-    """
-    cols = order_cols(order)
-    sorted_df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    with_pid = sorted_df.withColumn("_gr_pid", F.spark_partition_id())
-    w = Window.partitionBy("_gr_pid").orderBy(*cols)
-    local = with_pid.withColumn("_gr_pos", F.row_number().over(w))
-    counts = with_pid.groupBy("_gr_pid").agg(F.count(F.lit(1)).alias("_gr_n"))
-    offsets = counts.withColumn(
-        "_gr_off", F.coalesce(F.sum("_gr_n").over(Window.orderBy("_gr_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_gr_pid", "_gr_off")), "_gr_pid")
-            .withColumn(rank_col, (F.col("_gr_off") + F.col("_gr_pos")).cast("int"))
-            .drop("_gr_pid", "_gr_pos", "_gr_off"))
-
-
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row.
 
@@ -87,53 +66,6 @@ def paginate(df: DataFrame, order: Sequence[str | Column], page: int, size: int)
     return attach_scalars(rows, totals)
 
 
-def share_of_total(df: DataFrame, value: str, out: str, digits: int = 1) -> DataFrame:
-    """Percent of the column total per row, over an already-aggregated table."""
-    total = df.agg(F.sum(value).alias("_total"))
-    return (attach_scalars(df, total)
-            .withColumn(out, F.round(F.try_divide(F.col(value) * F.lit(100.0),
-                                                  F.col("_total").cast("double")), digits))
-            .drop("_total"))
-
-
-def running_total(df: DataFrame, order: Sequence[str | Column], value: str, out: str,
-                  keys: Sequence[str] = ()) -> DataFrame:
-    """Cumulative sum along ``order`` (per group when ``keys`` are given).
-
-    Without keys this is meant for small, already-aggregated tables.
-    """
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols(order)) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
-
-
-def attach_aggregate(df: DataFrame, other: DataFrame, on: Sequence[str],
-                     aggs: Sequence[Column], defaults: dict[str, object]) -> DataFrame:
-    """Correlated-subquery form: aggregate ``other`` per key first, then left join.
-
-    Aggregating before the join keeps the join input to one row per key, so a
-    key's rows never multiply rows of ``df``.
-    """
-    agg = other.groupBy(*on).agg(*aggs)
-    joined = df.join(agg, list(on), "left")
-    return joined.fillna(defaults) if defaults else joined
-
-
-def lookup(fact: DataFrame, dim: DataFrame, on: str, value: str, default: str = "",
-           order_col: str | None = None, broadcast_dim: bool = False) -> DataFrame:
-    """Left lookup of ``value`` by key; a key listed twice keeps its last entry.
-
-    ``broadcast_dim`` is for dimensions with a known bounded size.
-    """
-    d = dim
-    if order_col is not None:
-        d = d.groupBy(on).agg(F.max_by(value, order_col).alias(value))
-    else:
-        d = d.dropDuplicates([on])
-    d = F.broadcast(d) if broadcast_dim else d
-    return fact.join(d, on, "left").withColumn(value, F.coalesce(F.col(value), F.lit(default)))
-
-
 def join_any_key(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
                  left_id: str, right_id: str) -> DataFrame:
     """Left join on ``l.a = r.a OR l.b = r.b`` without a nested-loop join.
@@ -189,12 +121,6 @@ def hash_rank_within(df: DataFrame, keys: Sequence[str], id_cols: Sequence[str],
             .drop("_h", "_b", "_pos", "_off"))
 
 
-def count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in when the frame is next computed."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def word_count(df: DataFrame, column: str, sep: str = " ", out: str = "word") -> DataFrame:
     """Token frequencies: split on a literal separator, drop empty tokens."""
     import re
@@ -202,75 +128,75 @@ def word_count(df: DataFrame, column: str, sep: str = " ", out: str = "word") ->
     return tokens.where(F.col(out) != "").groupBy(out).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranked_by_range(df: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Rows numbered 1..n within each key group by ``value``, without a per-group window.
+def _placed(df: DataFrame, cols: Sequence[Column]) -> DataFrame:
+    """``df`` spread over tasks in order, with each row's task ``_part`` and position ``_pos`` in it.
 
-    A range repartition on (keys, value) spreads every group, hot ones
-    included, over balanced tasks; each row gets its position inside its task
-    plus the counts of the group's rows in earlier tasks.  The offsets table
-    holds one row per (task, group), so it grows with the number of groups
-    and its join strategy is left to the planner.  Also returns the group
-    sizes, summed from the same per-task counts.
+    The rows are written to the checkpoint folder together with their places.
+    Everything derived from the result then sees the same places; planned anew,
+    another branch could spread the rows differently.
     """
-    cols = [F.col(k) for k in keys] + [F.col(value)]
-    parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid", *keys).orderBy(F.col(value))
-    local = parts.withColumn("_pos", F.row_number().over(w))
-    counts = parts.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = (local.join(offsets.drop("_n"), ["_pid", *keys])
-              .withColumn("_rank", F.col("_off") + F.col("_pos")).drop("_pid", "_pos", "_off"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("n"))
-    return ranked, sizes
+    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    placed = cut_lineage(ordered.withColumn("_place", F.monotonically_increasing_id()))  # task number above 33 bits of position
+    return placed.withColumn("_part", F.shiftright("_place", 33)).withColumn(
+        "_pos", F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))).drop("_place")
+
+
+def with_global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
+                     ) -> DataFrame:
+    """Number all rows by a total order, from 1, without a single-partition window.
+
+    A row's rank is its position in its task plus the row counts of earlier
+    tasks, a table of one row per task.
+    """
+    placed = _placed(df, order_cols(order))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, F.col("_off") + F.col("_pos") + 1).drop("_part", "_pos", "_off"))
+
+
+def running_totals_global(df: DataFrame, order: Sequence[str | Column], values: Sequence[str],
+                          prefix: str = "cum_") -> DataFrame:
+    """Cumulative sums of ``values`` along a total order, across all rows.
+
+    Sums run inside each task's range of the order; the totals of earlier tasks,
+    one row per task, are added.
+    """
+    placed = _placed(df, order_cols(order))
+    so_far = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
+    sums = placed.select("*", *[F.sum(v).over(so_far).alias(f"_l_{v}") for v in values])
+    return sums.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{prefix}{v}") for v in values])
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation at position p*(n-1).
 
-    Only the two order statistics around each position are looked up, after
-    one distributed sort; no group's values are ever gathered in one place.
-    The wanted ranks (at most two per group and probability) form a small
-    table joined once with the ranked rows.  NULL values are ignored.
-    Returns keys, ``n`` and one column per prob.
+    Rows are first reduced to one per group and distinct value, so a value that
+    most rows share costs no more than any other.  Running counts along (group,
+    value) then say which value holds each wanted position; no group's values are
+    ever gathered in one place.  NULL values are ignored.  Returns keys, ``n``
+    and one column per prob.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked, sizes = _ranked_by_range(vals, keys, "_v")
+    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    running = cut_lineage(running_totals_global(counted, [*keys, "_v"], ["_c"], "_to"))
+    groups = running.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.sum("_c").alias("n"), F.min(F.col("_to_c") - F.col("_c")).alias("_start"))
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    last = F.col("_to_c") - F.col("_start") - 1  # positions count from 0
     pos = lambda p: F.lit(float(p)) * (F.col("n") - 1)
-    wanted = sizes.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
-        F.array((F.floor(pos(p)) + 1).cast("long"), (F.ceil(pos(p)) + 1).cast("long"))
-        for p in probs])))).alias("_rank"), "n")
-    hit = wanted.join(ranked, [*keys, "_rank"])
-    at = lambda r: F.max(F.when(F.col("_rank") == r, F.col("_v")))
-    got = hit.groupBy(*keys, "n").agg(*[c for i, p in enumerate(probs) for c in (
-        at(F.floor(pos(p)) + 1).alias(f"_lo{i}"), at(F.ceil(pos(p)) + 1).alias(f"_hi{i}"))])
+    at = lambda position: F.max(F.when((position <= last) & (position > last - F.col("_c")), F.col("_v")))
+    found = running.join(groups, same or F.lit(True)).groupBy(*keys, "n").agg(*[c for i, p in enumerate(probs) for c in (
+        at(F.floor(pos(p))).alias(f"_lo{i}"), at(F.ceil(pos(p))).alias(f"_hi{i}"))])
     frac = lambda p: pos(p) - F.floor(pos(p))
-    return got.select(*keys, "n", *[
+    return found.select(*keys, "n", *[
         (F.col(f"_lo{i}") + frac(p) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
         for i, (p, nm) in enumerate(zip(probs, names))])
-
-
-def running_totals_global(df: DataFrame, order: Sequence[str | Column], values: Sequence[str],
-                          prefix: str = "cum_") -> DataFrame:
-    """Cumulative sums of ``values`` along a total order, across all rows.
-
-    Uses the same range-partition-plus-offsets method as ``with_global_rank``
-    so a large table is never funnelled through one window partition.
-    """
-    cols = order_cols(order)
-    parts = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = parts
-    for v in values:
-        local = local.withColumn(f"_l_{v}", F.sum(v).over(w))
-    totals = parts.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    prev = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{v}").over(prev), F.lit(0)).alias(f"_o_{v}")
-                                   for v in values])
-    out = local.join(F.broadcast(offs), "_pid")
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.col(f"_l_{v}"))
-    return out.drop("_pid", *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])

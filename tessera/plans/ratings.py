@@ -588,7 +588,11 @@ INTERSECT SELECT movie_id, rating FROM ({VALID_RATINGS_SQL}) WHERE user_id = 2
 """
 
 
-def routed_bucket_default(modulus: int = 7) -> Column:
+#: Buckets that share the movies without a bucket of their own.
+SHARED_BUCKETS = 7
+
+
+def routed_bucket_default(modulus: int = SHARED_BUCKETS) -> Column:
     return F.lit(1) + F.pmod(F.col("movie_id"), F.lit(modulus))
 
 
@@ -597,7 +601,7 @@ def routed_ratings_export(valid: DataFrame, path: str, routes: dict[int, int] |
     """Write valid ratings by bucket: hot movies to their own bucket, others by id."""
     routes = {1: 0} if routes is None else routes
     return io.write_routed(valid.select(*RATING_COLS), "movie_id", routes,
-                           routed_bucket_default(), path, files_per_bucket)
+                           routed_bucket_default(), path, 1 + SHARED_BUCKETS, files_per_bucket)
 
 
 ROUTED_RATINGS_EXPORT_SQL = f"""

@@ -7,7 +7,7 @@ jobs stay declarative.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,14 +150,13 @@ def publish(results: Mapping[str, DataFrame], path: str | None = None,
 
 
 def write_routed(df: DataFrame, key: str, routes: Mapping[object, int],
-                 default: F.Column, path: str, files_per_bucket: int = 1,
+                 default: F.Column, path: str, buckets: int, files_per_bucket: int = 1,
                  bucket_col: str = "bucket") -> DataFrame:
-    """Route rows to buckets: listed keys to their bucket, others by ``default``.
+    """Route rows to buckets 0 to ``buckets`` - 1: listed keys to their bucket, others by ``default``.
 
-    Rows are written as Parquet partitioned by bucket, with a fixed number of
-    files per bucket (a hash on the bucket plus a salt spreads each bucket over
-    exactly ``files_per_bucket`` tasks, so a hot bucket does not become one
-    huge task when more files are asked for).
+    Rows are written as Parquet partitioned by bucket.  Each of a bucket's
+    ``files_per_bucket`` files has a task of its own, and a hash of the row picks
+    the file, so a hot bucket is split as finely as asked for.
     """
     expr = None
     for k, b in routes.items():
@@ -166,11 +165,7 @@ def write_routed(df: DataFrame, key: str, routes: Mapping[object, int],
     bucket = (expr.otherwise(default) if expr is not None else default).cast("int")
     routed = df.withColumn(bucket_col, bucket)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
-    (routed.repartition(F.col(bucket_col), salt)
+    file_no = (F.col(bucket_col) * files_per_bucket + salt).cast("int")
+    (routed.repartitionById(buckets * files_per_bucket, file_no)
      .write.mode("overwrite").partitionBy(bucket_col).parquet(path))
     return routed
-
-
-def for_each_partition(df: DataFrame, fn: Callable[[Iterable], None]) -> None:
-    """Run a side-effect function once per partition (for example, a client flush)."""
-    df.foreachPartition(fn)

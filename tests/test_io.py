@@ -68,13 +68,13 @@ def test_jdbc_round_trip_embedded_derby(spark, tmp_path):
 def test_write_routed_buckets(spark, tmp_path):
     df = spark.createDataFrame([(i, i % 5) for i in range(100)], "id long, movie_id long")
     out = str(tmp_path / "r")
-    io.write_routed(df, "movie_id", {1: 0}, F.lit(1) + F.pmod(F.col("movie_id"), F.lit(7)), out, 2)
+    io.write_routed(df, "movie_id", {1: 0}, F.lit(1) + F.pmod(F.col("movie_id"), F.lit(7)), out, 8, 2)
     back = spark.read.parquet(out)
     assert back.count() == 100
     assert back.where("movie_id = 1").select("bucket").distinct().collect()[0][0] == 0
     for d in os.listdir(out):
         if d.startswith("bucket="):
-            assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) <= 2
+            assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]) == 2
 
 
 def test_publish_counts_and_skips_missing(spark, tmp_path):

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import relational as R
@@ -24,6 +25,24 @@ def test_with_global_rank_matches_sorted_order(spark):
     assert got == {r[0]: i + 1 for i, r in enumerate(expect)}
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_global_rank_keeps_every_row_of_a_large_table(spark, reuse):
+    rows = spark.range(1_200_000).select(F.xxhash64("id").alias("key"), "id", F.repeat(F.hex("id"), 12).alias("payload"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    try:
+        ranked = R.with_global_rank(rows, ["key", "id"])
+        found = ranked.agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+        spread = R._placed(rows, [F.col("key")]).select("_part").distinct().count()
+        totals = R.running_totals_global(rows.withColumn("one", F.lit(1)), ["key", "id"], ["one"])
+        sums = totals.agg(F.count("*"), F.count_distinct("cum_one"), F.max("cum_one")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    assert tuple(found) == (1_200_000, 1_200_000, 1, 1_200_000) and spread > 1
+    assert tuple(sums) == (1_200_000,) * 3
+
+
 def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rnd = random.Random(3)
     # One group holds most rows, as a hot key would.
