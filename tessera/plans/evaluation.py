@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import attach_scalars, top_k, with_global_rank
+from tessera.operators.relational import attach_scalars, top_k
 from tessera.session import output_dir
 from tessera.sources import io
 from tessera.sources.tables import load
@@ -216,29 +216,30 @@ SELECT vec_id, rank::INTEGER AS rank, cls::INTEGER AS class, probability FROM (
 """
 
 
-def dataset_manifest(files: DataFrame, path_col: str = "path",
-                     extensions: Sequence[str] = (".jpg", ".jpeg", ".png")) -> tuple[DataFrame, DataFrame]:
-    """Image manifest from file paths laid out as ``<split>/<label folder>/<name>``.
+def image_manifest(files: DataFrame, extensions: Sequence[str] = ("jpg", "jpeg", "png")) -> DataFrame:
+    """Image files with label, split and target path, and how many files their class has.
 
-    Keeps image extensions, numbers files by name across the set, takes the
-    label from a numeric class folder and derives ``split/<3-digit label>/name``.
-    Also returns file counts per class, with files outside any class folder
-    under label NULL.
+    The label is the numeric folder that holds the file; images elsewhere have
+    none, and ``class_files`` counts them together.  The target is
+    ``<split>/<3-digit label>/<name>`` where both are known.  A path listed more
+    than once counts once, with its split if any row names one.
     """
-    ext = F.lower(F.regexp_extract(F.col(path_col), r"(\.[^./]+)$", 1))
-    parts = F.split(F.col(path_col), "/")
-    n = F.size(parts)
-    name = F.element_at(parts, -1)
-    folder = F.when(n >= 2, F.element_at(parts, -2))
-    split = F.when(n >= 3, F.element_at(parts, -3)).otherwise(F.lit(""))
-    label = F.when(folder.rlike(r"^\d+$"), folder.cast("int"))
-    base = files.where(ext.isin(*extensions)).select(
-        F.col(path_col).alias("path"), name.alias("name"), label.alias("label"), split.alias("split"))
-    numbered = with_global_rank(base, ["name", "path"], "file_no")
-    manifest = numbered.withColumn("target_path", F.when(F.col("label").isNotNull(), F.concat_ws(
-        "/", F.col("split"), F.lpad(F.col("label").cast("string"), 3, "0"), F.col("name"))))
-    counts = base.groupBy("label").agg(F.count(F.lit(1)).alias("files"))
-    return manifest, counts
+    images = (files.where(F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).isin(*extensions))
+              .groupBy("path").agg(F.min("split").alias("split")))
+    labelled = images.withColumn("label", F.regexp_extract("path", r"(?:^|/)([0-9]{1,9})/[^/]+$", 1).try_cast("int"))
+    counts = labelled.groupBy(F.col("label").alias("_label")).agg(F.count("*").alias("class_files"))
+    target = F.concat("split", F.lit("/"), F.lpad(F.col("label").cast("string"), 3, "0"), F.lit("/"), F.substring_index("path", "/", -1))
+    return labelled.join(F.broadcast(counts), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "path", "label", "split", target.alias("target_path"), "class_files")
+
+
+IMAGE_MANIFEST_SQL = r"""
+WITH i AS (SELECT path, min(split) AS split, try_cast(regexp_extract(path, '(?:^|/)([0-9]{1,9})/[^/]+$', 1) AS INTEGER) AS label
+           FROM image_files WHERE lower(regexp_extract(path, '\.([^./]+)$', 1)) IN ('jpg', 'jpeg', 'png') GROUP BY path)
+SELECT path, label, split, split || '/' || lpad(label::VARCHAR, 3, '0') || '/' || regexp_extract(path, '[^/]+$') AS target_path,
+  count(*) OVER (PARTITION BY label)::BIGINT AS class_files
+FROM i
+"""
 
 
 # ---------------------------------------------------------------- embedding head
@@ -300,21 +301,32 @@ def embedding_head_training(emb: DataFrame, path: str | None = None) -> tuple[Da
 # ---------------------------------------------------------------- training logs
 
 def training_curves(log: DataFrame) -> DataFrame:
-    """Per run and epoch: mean batch loss and accuracy, and the run's best epoch.
+    """Per run and epoch: mean batch loss and accuracy, and whether it is the run's best epoch.
 
-    ``log`` has one row per batch: run, epoch, phase ('train' or 'val'),
-    loss and acc.  The best epoch is the first with the highest validation
-    accuracy.
+    ``log`` has one line per batch.  A batch logged again, as after a restart,
+    counts with its last line.  Losses are means over batches that have one;
+    accuracy is over images.  The best epoch is the first with the highest
+    validation accuracy.
     """
-    per = log.groupBy("run", "epoch").agg(
-        F.avg(F.when(F.col("phase") == "train", F.col("loss"))).alias("train_loss"),
-        F.avg(F.when(F.col("phase") == "train", F.col("acc"))).alias("train_acc"),
-        F.avg(F.when(F.col("phase") == "val", F.col("loss"))).alias("val_loss"),
-        F.avg(F.when(F.col("phase") == "val", F.col("acc"))).alias("val_acc"))
-    best = per.where(F.col("val_acc").isNotNull()).groupBy("run").agg(
-        F.min(F.struct((-F.col("val_acc")).alias("k"), F.col("epoch").alias("e"))).alias("_b"))
-    return per.join(best, "run", "left").withColumn("best_epoch", F.col("_b.e")) \
-        .withColumn("is_best", F.col("epoch") == F.col("best_epoch")).drop("_b")
+    lines = log.groupBy("run_id", "epoch", "phase", "batch").agg(F.max_by(F.struct("images", "correct", "loss"), "log_id").alias("b"))
+    phase = lambda name, value: F.when(F.col("phase") == name, value)
+    accuracy = lambda name: F.try_divide(F.sum(phase(name, F.col("b.correct"))).cast("double"), F.sum(phase(name, F.col("b.images"))))
+    exact = lambda name: phase(name, F.col("b.loss").cast("decimal(20, 8)"))  # sums don't depend on the order of lines
+    loss = lambda name: F.try_divide(F.sum(exact(name)).cast("double"), F.count(exact(name)))
+    per = lines.groupBy("run_id", "epoch").agg(loss("train").alias("train_loss"), accuracy("train").alias("train_acc"),
+                                               loss("val").alias("val_loss"), accuracy("val").alias("val_acc"))
+    order = Window.partitionBy("run_id").orderBy(F.desc_nulls_last("val_acc"), "epoch")  # a run has few epochs
+    return per.withColumn("is_best", (F.row_number().over(order) == 1) & F.col("val_acc").isNotNull())
+
+
+TRAINING_CURVES_SQL = """
+WITH l AS (SELECT * FROM training_log QUALIFY row_number() OVER (PARTITION BY run_id, epoch, phase, batch ORDER BY log_id DESC) = 1),
+p AS (SELECT run_id, epoch, sum(loss::DECIMAL(20, 8)) FILTER (phase = 'train')::DOUBLE / nullif(count(loss) FILTER (phase = 'train'), 0) AS train_loss,
+        sum(correct) FILTER (phase = 'train')::DOUBLE / sum(images) FILTER (phase = 'train') AS train_acc,
+        sum(loss::DECIMAL(20, 8)) FILTER (phase = 'val')::DOUBLE / nullif(count(loss) FILTER (phase = 'val'), 0) AS val_loss, sum(correct) FILTER (phase = 'val')::DOUBLE / sum(images) FILTER (phase = 'val') AS val_acc
+      FROM l GROUP BY 1, 2)
+SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_acc DESC NULLS LAST, epoch) = 1 AND val_acc IS NOT NULL AS is_best FROM p
+"""
 
 
 # ---------------------------------------------------------------- report
@@ -365,7 +377,11 @@ def run_top_k_classes(spark, base):
 
 
 def run_image_manifest(spark, base):
-    return dataset_manifest(_preds(spark, base).select("path"))[0]
+    return image_manifest(load(spark, base, "image_files"))
+
+
+def run_training_curves(spark, base):
+    return training_curves(load(spark, base, "training_log"))
 
 
 def run_embedding_head_training(spark, base):

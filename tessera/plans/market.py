@@ -398,3 +398,7 @@ def run_alert_feed(spark, base):
 
 def run_market_overview(spark, base):
     return market_overview(_ticks(spark, base))
+
+
+def run_quotes_from_feed(spark, base):
+    return quotes_from_feed(load(spark, base, "quote_feed"))

@@ -8,6 +8,7 @@ handling and partition coalescing, and Arrow for pandas exchange.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,12 +54,15 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing (a local session, as in tests) a fresh local
+    When the setting is missing in a local session, as in tests, a fresh local
     folder is created and recorded in the session, so every later call in the
-    same session agrees.
+    same session agrees.  On a cluster that is an error: executors could not see
+    such a folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -48,6 +48,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "predictions": _schema(("item_id", _L), ("path", _S), ("true_label", _I),
                            ("true_name", _S), ("pred_label", _I), ("pred_name", _S),
                            ("confidence", _D)),
+    "job_pages": _schema(("page_id", _L), ("kind", _S), ("city", _S), ("fetched_at", _TS), ("html", _S)),
+    "quote_feed": _schema(("line_no", _L), ("polled_at", _TS), ("line", _S)),
+    "training_log": _schema(("log_id", _L), ("run_id", _L), ("epoch", _I), ("phase", _S), ("batch", _I),
+                            ("images", _I), ("correct", _I), ("loss", _D)),
+    "image_files": _schema(("file_id", _L), ("path", _S), ("split", _S)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())),
                           ("label", _I)),
 }
