@@ -8,6 +8,7 @@ without being read, as is every block if no payload column is asked for.
 
 from __future__ import annotations
 
+import gzip
 import io
 import uuid
 from collections.abc import Iterator
@@ -34,6 +35,9 @@ HEADERS = {
 }
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes long, payload binary"
 
+#: HTTP header with the size of a payload before its encoding.
+FULL_LENGTH = "X-Full-Content-Length"
+
 #: Bytes of a block that may be read to find the end of its HTTP headers.
 HTTP_HEAD_LIMIT = 1 << 16
 
@@ -43,11 +47,21 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def record_bytes(row: dict, date: str) -> bytes:
-    """One record; a revisit keeps the HTTP headers and leaves out the payload."""
+    """One record; a revisit keeps the HTTP headers and leaves out the payload.
+
+    Payloads are stored in gzip encoding where that is shorter.  The record's own
+    headers stay plain, so that a reader can tell what it wants, and where the
+    next record starts, without decoding anything.
+    """
     payload = bytes(row["payload"] or b"")
     size = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    block = head + (b"" if row["record_type"] == "revisit" else payload)
+    packed = gzip.compress(payload, 4, mtime=0) if row["record_type"] != "revisit" else b""
+    coded = 0 < len(packed) < len(payload)
+    body = packed if coded else payload if row["record_type"] != "revisit" else b""
+    encoding = f"Content-Encoding: gzip\r\n{FULL_LENGTH}: {size}\r\n" if coded else ""
+    head = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{encoding}"
+            f"Content-Length: {len(body) if coded else size}\r\n\r\n")
+    block = head.encode() + body
     lines = ["WARC/1.1", f"WARC-Date: {date}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     for column, header in HEADERS.items():
         if row[column] is not None:
@@ -119,24 +133,29 @@ class WarcReader(DataSourceReader):
                 row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
                 end = file.tell() + int(headers["content-length"])
                 if wants_block and _accepts(self.tests, row):
-                    row["payload_bytes"], start = self._http_head(file, end)
-                    if wants_payload:
-                        file.seek(start)
-                        row["payload"] = file.read(end - start) if row["record_type"] != "revisit" else None
+                    row["payload_bytes"], coded = self._http_head(file, end)
+                    if wants_payload and row["record_type"] != "revisit":
+                        body = file.read(end - file.tell())
+                        row["payload"] = gzip.decompress(body) if coded else body
                     yield tuple(row.get(column) for column in self.columns)
                 elif not wants_block and _accepts(self.tests, row):
                     yield tuple(row[column] for column in self.columns)
                 file.seek(end)
 
     @staticmethod
-    def _http_head(file: io.BufferedIOBase, end: int) -> tuple[int, int]:
-        """The payload's full size by the HTTP headers, and where it starts."""
-        at, size = file.tell(), None
-        limit = min(end, at + HTTP_HEAD_LIMIT)
+    def _http_head(file: io.BufferedIOBase, end: int) -> tuple[int | None, bool]:
+        """Read up to the payload; its full size by the HTTP headers, and whether it is in gzip encoding.
+
+        The size is null for an encoded payload that doesn't name it.
+        """
+        headers: dict[bytes, bytes] = {}
+        limit = min(end, file.tell() + HTTP_HEAD_LIMIT)
         while file.tell() < limit and (line := file.readline(limit - file.tell())) not in (b"\r\n", b"\n"):
-            if line.lower().startswith(b"content-length:"):
-                size = int(line[15:])
-        return end - file.tell() if size is None else size, file.tell()
+            name, _, value = line.partition(b":")
+            headers[name.strip().lower()] = value.strip()
+        coded = headers.get(b"content-encoding", b"").lower() == b"gzip"
+        size = headers.get(FULL_LENGTH.lower().encode() if coded else b"content-length")
+        return int(size) if size else None if coded else end - file.tell(), coded
 
 
 @dataclass
