@@ -344,9 +344,9 @@ def learner_recommendations(learners: DataFrame, study: DataFrame, ratings: Data
     personal = cut_lineage(personal.select("user_id", "rank", "subject_id", "name", "score",
                                            F.lit("personal").alias("source")))
 
-    defaults = cut_lineage(subject_rating_ranking(ratings, subjects, min_mean=4.0)
-                           .select(F.col("rank").alias("dpos"), "subject_id", "name",
-                                   F.col("avg_rating").alias("score")))
+    ranking = subject_rating_ranking(ratings, subjects, min_mean=4.0).select("rank", "subject_id", "name", F.col("avg_rating").alias("score"))
+    first = ranking.groupBy("name").agg(F.min("rank").alias("rank"))  # of subjects that share a name, the best
+    defaults = cut_lineage(catalogue_rank(ranking.join(first, ["name", "rank"], "left_semi"), [F.asc("rank")], "dpos").drop("rank"))
     name_counts = defaults.groupBy("name").agg(F.count(F.lit(1)).alias("b"))
     n_def = defaults.agg(F.count(F.lit(1)).alias("n_def"))
     p_stats = personal.groupBy("user_id").agg(F.count(F.lit(1)).alias("p"))
@@ -382,7 +382,8 @@ pers AS (SELECT * FROM (
          WHERE rk <= 5),
 defs AS (SELECT row_number() OVER (ORDER BY round(avg(r.rating), 1) DESC, count(DISTINCT r.user_id) DESC, r.subject_id) AS dpos,
            r.subject_id, s.name, round(avg(r.rating), 1) AS score
-         FROM r JOIN subjects s ON s.id = r.subject_id GROUP BY r.subject_id, s.name HAVING avg(r.rating) >= 4.0),
+         FROM r JOIN subjects s ON s.id = r.subject_id GROUP BY r.subject_id, s.name HAVING avg(r.rating) >= 4.0
+         QUALIFY row_number() OVER (PARTITION BY s.name ORDER BY round(avg(r.rating), 1) DESC, count(DISTINCT r.user_id) DESC, r.subject_id) = 1),
 pc AS (SELECT l.id AS user_id, count(p.subject_id) AS p FROM learners l LEFT JOIN pers p ON p.user_id = l.id GROUP BY l.id),
 fill AS (SELECT * FROM (
            SELECT pc.user_id, d.subject_id, d.name, d.score,

@@ -45,8 +45,11 @@ def readable(c: str = "price") -> Column:
 # ---------------------------------------------------------------- daily bars
 
 def daily_bars(raw: DataFrame, kinds: Sequence[str] = ("stock", "index")) -> DataFrame:
-    """Daily OHLC and volume per code from minute snapshots (readable prices only)."""
-    t = ticks(raw, kinds)
+    """Daily OHLC and volume per code from minute snapshots (readable prices only).
+
+    Repeated ticks change none of these, so they need not be removed first.
+    """
+    t = raw.where(F.col("kind").isin(*kinds))
     ts_ok = F.when(readable(), F.col("snapshot_ts"))
     return (t.groupBy("code", F.to_date("snapshot_ts").alias("date")).agg(
         F.max_by("name", "snapshot_ts").alias("name"),

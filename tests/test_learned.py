@@ -149,3 +149,15 @@ def test_top_k_classes_probabilities(spark, small):
     for rows in per.values():
         probs = [p for _, p in sorted(rows)]
         assert len(probs) == 5 and probs == sorted(probs, reverse=True) and sum(probs) <= 1 + 1e-9
+
+
+def test_defaults_of_one_name_are_listed_once(spark):
+    # Made-up catalogue: two well-rated subjects share a name, and nobody is left to pick for.
+    from tessera.plans import learning as L
+    subjects = spark.createDataFrame([(1, "A", "x", "active"), (2, "A", "x", "active"), (3, "B", "x", "active")], "id long, name string, creator string, status string")
+    ratings = spark.createDataFrame([(9, 1, 5.0), (9, 2, 4.5), (9, 3, 4.0)], "user_id long, subject_id long, rating double")
+    learners = spark.createDataFrame([(9, "u", "U", "student")], "id long, username string, real_name string, user_type string")
+    study = spark.createDataFrame([(i, "t", i, "n", None, "u", None, 0, 1) for i in (1, 2, 3)],
+                                  "id long, title string, subject_id long, subject_name string, summary string, creator string, create_time timestamp, download_count int, duration int")
+    rows = L.learner_recommendations(learners, study, ratings, subjects).collect()
+    assert sorted((r["rank"], r["subject_id"], r["source"]) for r in rows) == [(1, 1, "default"), (2, 3, "default")]
