@@ -17,6 +17,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries a worker remembers per lookup table before it starts afresh.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 
 
 class Codec:
@@ -132,6 +133,11 @@ def _codec(vocabulary: bytes) -> Codec:
     return Codec(read_ranks(vocabulary))
 
 
+@lru_cache(maxsize=2)
+def _tokens(vocabulary: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(vocabulary).items()}
+
+
 def _vocabulary(path: str | None) -> bytes:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return file.read()
@@ -164,8 +170,11 @@ def decoder(path: str | None = None):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        restore = _codec(vocabulary).decode
-        return pa.array([restore(row) if row else b"" for row in ids.to_pylist()], pa.binary())
+        token = _tokens(vocabulary).__getitem__
+        flat = ids.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())
+        # One text at a time: as Python numbers, the ids of a whole batch would take hundreds of megabytes.
+        return pa.array([b"".join(map(token, flat[start:end].tolist())) for start, end in zip([0, *ends[:-1]], ends)], pa.binary())
 
     return decode.asNondeterministic()
 
