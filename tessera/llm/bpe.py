@@ -155,11 +155,11 @@ def encoder(path: str | None = None):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         packed = _codec(vocabulary).encode_packed
-        parts = [packed(text) if text else b"" for text in texts.to_pylist()]
-        offsets = np.zeros(len(parts) + 1, dtype=np.int32)
-        np.cumsum([len(part) // 4 for part in parts], out=offsets[1:])
-        ids = pa.py_buffer(b"".join(parts))
-        return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, ids]))
+        ids, offsets = bytearray(), np.zeros(len(texts) + 1, dtype=np.int32)
+        for i, text in enumerate(texts, 1):  # only one text is a Python string at a time
+            ids += packed(text.as_py() or "")
+            offsets[i] = len(ids) // 4
+        return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(ids)]))
 
     return encode.asNondeterministic()
 
