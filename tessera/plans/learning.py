@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.exprs import pct
 from tessera.operators.relational import attach_scalars, paginate, top_k, with_global_rank
-from tessera.session import cut_lineage, output_dir
+from tessera.session import cut_lineage
 from tessera.sources import io
 from tessera.sources.tables import load
 
@@ -791,9 +791,7 @@ def run_popular_subjects(spark, base):
 def run_learner_recommendations(spark, base):
     result = learner_recommendations(*_t(spark, base, "learners", "study_records", "subject_ratings",
                                          "subjects"))
-    path = output_dir(spark, "learner_recommendations")
-    io.write_table(result, path)
-    return spark.read.parquet(path)
+    return io.replace_table(result, "learner_recommendations")
 
 
 def run_search_records(spark, base):
@@ -802,9 +800,7 @@ def run_search_records(spark, base):
 
 def run_behavior_features(spark, base):
     result = behavior_features(*_t(spark, base, "learners", "study_records", "subject_ratings"))
-    path = output_dir(spark, "behavior_features")
-    io.write_table(result, path)
-    return spark.read.parquet(path)
+    return io.replace_table(result, "behavior_features")
 
 
 def run_recency_features(spark, base):

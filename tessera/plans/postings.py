@@ -938,8 +938,9 @@ def _cards(spark, base):
 
 
 def run_postings_clean_load(spark, base):
-    return postings_clean_load(spark, _cards(spark, base), output_dir(spark, "postings"),
-                               database_url(spark, "postings"))[0]
+    path = output_dir(spark, "postings")
+    postings_clean_load(spark, _cards(spark, base), path, database_url(spark, "postings"))
+    return io.make_current(spark, "postings", path)
 
 
 def run_normalize_salary_basic(spark, base):

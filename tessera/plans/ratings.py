@@ -721,9 +721,7 @@ def run_cohort_top_genres_by_count(spark, base):
 def run_top_genres_by_occupation(spark, base):
     movies, viewers = _tables(spark, base, "movies", "viewers")
     result = top_genres_by_group(_valid(spark, base), movies, viewers, "occupation", 3)
-    path = output_dir(spark, "top_genres_by_occupation")
-    io.write_table(result, path)
-    written = spark.read.parquet(path)
+    written = io.replace_table(result, "top_genres_by_occupation")
     io.write_jdbc(written, database_url(spark, "top_genres_by_occupation"), "top_genres_by_occupation")
     return written
 

@@ -80,15 +80,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new, run-unique folder for a job's written tables.
+def output_root(spark: SparkSession) -> str:
+    """Folder of all written tables.
 
-    Rooted at ``spark.tessera.outputDir`` when set, else under the checkpoint
-    folder, which a cluster places on shared storage.
+    That is ``spark.tessera.outputDir`` when set, else a folder under the
+    checkpoint folder, which a cluster places on shared storage.
     """
-    root = spark.conf.get("spark.tessera.outputDir", None) or os.path.join(
-        checkpoint_dir(spark), "outputs")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    root = spark.conf.get("spark.tessera.outputDir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    return root.rstrip("/")
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new, run-unique folder for a job's written tables."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def database_url(spark: SparkSession, name: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import output_dir, output_root
+
 WRITE_FORMATS = ("parquet", "csv", "json")
 
 
@@ -97,6 +99,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def make_current(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let readers of table ``name`` find the version written to ``path``; returns it.
+
+    Versions are listed in a log that only grows, so a job that still reads the
+    version before keeps its files.
+    """
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+    entry.write.mode("append").parquet(f"{output_root(spark)}/{name}-versions")
+    return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the new contents of table ``name`` and return what was written."""
+    return make_current(df.sparkSession, name, write_table(df, output_dir(df.sparkSession, name)))
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest contents of a table written by :func:`replace_table`."""
+    versions = spark.read.parquet(f"{output_root(spark)}/{name}-versions")
+    return spark.read.parquet(versions.orderBy(F.desc("written_at"), "path").first()["path"])
+
+
 def write_text(df: DataFrame, path: str, sep: str = "---", mode: str = "overwrite") -> str:
     """One line per row with the columns joined by ``sep``; NULL values are skipped."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
