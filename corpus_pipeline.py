@@ -19,11 +19,16 @@ from tessera.session import checkpoint_dir
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``doc``, out of reach of the names that an operator adds."""
+    return docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"))
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a recognisable language; those without any letter go."""
     model = language_id.train(docs.where(~language_id.hold_out()))
-    named = language_id.identify_languages(docs, model)
-    return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    named = language_id.identify_languages(whole_rows(docs), model, text="doc.text")
+    return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,14 +39,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't repeat the benchmark; others stay whole."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.find_contamination(docs, benchmark).where("not contaminated").select(docs.columns)
+    return decontamination.find_contamination(whole_rows(docs), benchmark, text="doc.text").where("not contaminated").select("doc.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
-    scanned = secret_scan.scan_secrets(docs)
-    changed = {"text": F.col("redacted"), "n_chars": F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars")).cast("long")}
-    return scanned.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns])
+    """All documents, with a mark in place of every secret and ``n_chars`` to match."""
+    scanned = secret_scan.scan_secrets(whole_rows(docs), text="doc.text")
+    kept = {name: F.col(f"doc.`{name}`") for name in docs.columns}
+    changed = kept | {"text": F.col("redacted"), "n_chars": F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("doc.n_chars")).cast("long")}
+    return scanned.select(*[changed[name].alias(name) for name in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
