@@ -35,6 +35,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = [len(self.tokens.get(rank, b"")) for rank in range(max(self.tokens, default=-1) + 1)]
         self.split = regex.compile(pattern).findall
         self._starts = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in ranks.items():
@@ -77,24 +78,25 @@ class Codec:
     def encode_piece(self, data: bytes) -> list[int]:
         if data in self.ranks:
             return [self.ranks[data]]
-        longest = [-1] * len(data)
+        sizes, adjacent, length = self.sizes, self._adjacent.get, len(data)
+        longest = [-1] * (length + 1)
         for last, token in self._starts.iter(data.decode("latin-1")):
-            longest[last + 1 - len(self.tokens[token])] = token  # ends only grow, so the longest stays
-        dead = bytearray(len(data) + 1)
+            longest[last + 1 - sizes[token]] = token  # ends only grow, so the longest stays
+        dead = bytearray(length + 1)
         out: list[int] = []
         at, token = 0, longest[0]
-        while at < len(data):
-            end = at + len(self.tokens[token])
-            if not dead[end] and (not out or self.adjacent(out[-1], token)):
+        while at < length:
+            end = at + sizes[token]
+            if not dead[end] and (not out or adjacent((out[-1], token)) or self.adjacent(out[-1], token)):
                 out.append(token)
                 at = end
-                token = longest[at] if at < len(data) else -1
+                token = longest[at]
                 continue
             token = self.shorter(token)
             if token < 0:  # no token fits here: the previous one has to give way
                 dead[at] = 1
                 token = out.pop()
-                at -= len(self.tokens[token])
+                at -= sizes[token]
         return out
 
     def encode_packed(self, text: str) -> bytes:
