@@ -698,19 +698,22 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
 
 
-def learner_kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+def learner_kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> DataFrame:
     """k-means segments of students on standardized behaviour features.
 
     Lloyd iterations run to a fixed point (tolerance 0), so every centre is
     the mean of its members and each row's distance is to its nearest centre.
+    Centres that still move after ``max_iter`` iterations are an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     z = standardize(features.select("user_id", *[F.col(c).cast("double") for c in BEHAVIOR_COLS]),
                     BEHAVIOR_COLS)
     vec = VectorAssembler(inputCols=list(BEHAVIOR_COLS), outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, tol=0.0, maxIter=200, featuresCol="features",
+    model = KMeans(k=k, seed=seed, tol=0.0, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise ValueError(f"the centres still move after {max_iter} iterations")
     centres = model.clusterCenters()
     scored = model.transform(vec)
     dist = None
