@@ -161,3 +161,12 @@ def test_defaults_of_one_name_are_listed_once(spark):
                                   "id long, title string, subject_id long, subject_name string, summary string, creator string, create_time timestamp, download_count int, duration int")
     rows = L.learner_recommendations(learners, study, ratings, subjects).collect()
     assert sorted((r["rank"], r["subject_id"], r["source"]) for r in rows) == [(1, 1, "default"), (2, 3, "default")]
+
+
+def test_best_model_with_a_fitted_form_is_saved(spark, small, tmp_path):
+    raw = load(spark, small, "credit_accounts")
+    # One tree without any split always answers the majority, so its F1 is the lowest.
+    params = {"forest": {"trees": 1, "depth": 0}}
+    M.compare_models(raw, models=("forest", "logistic", "knn"), folds=2, path=str(tmp_path), params=params)
+    kind, model, scaler = M.load_best(spark, str(tmp_path))
+    assert kind == "logistic" and M.score_accounts(raw, model, scaler).count() == raw.count()
