@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +22,9 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Further places where a credential is written; group 1 is the value.
+#: Further places where a credential is written; the last group is the value.  In an address it ends at the '@' before the host.
 CONTEXT = re.compile(r"""(?ai:\b(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|password|passwd|passwort|contraseña|mot\ de\ passe)["']?[\ ]*(?:[:=]|\bis\b)[\ ]*["']?"""
-                     r"""|\bbearer[\ ]+|://[^\s/:@]{1,64}:)([^\s"'<>@]{6,256})""")
+                     r"""|\bbearer[\ ]+)([^\s"'<>]{6,})|://[^\s/:@]{1,64}:([^\s"'<>@]{6,})""")
 CONTEXT_WORDS = ("pwd", "pass", "credential", "auth", "pin", "key", "bearer", "://", "contraseña")
 
 #: Words that people build passwords and placeholders from, most used first.
@@ -42,18 +41,23 @@ NEXT_KEY = {pair for row in KEY_ROWS for line in (row, row[::-1]) for pair in zi
 LOOKALIKES = str.maketrans("4310$5@7", "aeiossat")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d")
 
+#: Characters of the longest word or date; repeats and walks can be longer.
+LONGEST_SEGMENT = 12
+
 #: Values that cost at least this many guesses, as a power of ten, are reported.
 LEAST_GUESSES = 8.0
 
 
-@lru_cache(maxsize=100_000)
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, enough: float = math.inf) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
     Segments are common words (also with look-alike characters or capitals),
     dates, repeats of one character, walks over neighbouring keys and single
     brute-force characters.  Each further segment adds the cost of finding out
     how the value is composed.
+
+    Reading stops where the whole value is certain to cost ``enough``; the result
+    is then a lower bound of at least that.
     """
     plain = value.lower()
     spelled = plain.translate(LOOKALIKES)
@@ -73,7 +77,7 @@ def guess_cost(value: str) -> float:
             options.append(best[repeat] + single + math.log10(end - repeat))
         if end - walk >= 3:
             options.append(best[walk] + 1.5 + math.log10(end - walk))
-        for size in range(2, min(12, end) + 1):
+        for size in range(2, min(LONGEST_SEGMENT, end) + 1):
             rank = WORD_RANK.get(plain[end - size:end]) or WORD_RANK.get(spelled[end - size:end])
             if rank:
                 changed = value[end - size:end] != plain[end - size:end] or plain[end - size:end] not in WORD_RANK
@@ -82,6 +86,11 @@ def guess_cost(value: str) -> float:
             if size <= end and DATE.fullmatch(value, end - size, end):
                 options.append(best[end - size] + (2.0 if size == 4 else 4.3))
         best[end] = min(options)
+        if best[end] >= enough:
+            # A segment that reaches past here starts at one of these places.
+            least = min(best[repeat], best[walk], *best[max(end - LONGEST_SEGMENT + 1, 0):end + 1])
+            if least >= enough:
+                return least
     return best[-1]
 
 
@@ -104,8 +113,8 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
     if any(word in lower for word in CONTEXT_WORDS):
         known = sorted(found)
         for match in CONTEXT.finditer(text):
-            start, end = match.span(1)
-            if all(b <= start or a >= end for a, b, _ in known) and guess_cost(text[start:end]) >= least_guesses:
+            start, end = match.span(match.lastindex)
+            if all(b <= start or a >= end for a, b, _ in known) and guess_cost(text[start:end], least_guesses) >= least_guesses:
                 found.append((start, end, "guarded"))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "guarded"))}
     return sorted(found, key=lambda span: (span[0], order[span[2]], span[1]))

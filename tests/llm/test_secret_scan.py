@@ -55,6 +55,26 @@ def test_guarded_values_and_redaction():
     assert S.redact(text, spans) == "pwd: [secret] then pwd: changeme and postgres://app:[secret]@db/x plus [secret]"
 
 
+def found(text):
+    return [text[a:b] for a, b, _ in S.find_secrets(text)]
+
+
+def test_values_are_taken_to_their_end():
+    rng = random.Random(5)
+    long = "".join(rng.choice("abcXYZ0189_-.") for _ in range(700))
+    assert found(f"Authorization: Bearer {long} end") == [long]
+    assert found("pwd: P4x@9kL!2mQz") == ["P4x@9kL!2mQz"]
+
+
+def test_a_cost_that_is_enough_ends_the_reading():
+    rng = random.Random(6)
+    parts = ["password", "aaaaaaaa", "qwertyuiop", "2024-01-31", "x", "Q", "7", "#", "P@ss", "placeholder", "zzzz"]
+    for _ in range(2_000):
+        value = "".join(rng.choice(parts) for _ in range(rng.randint(1, 9)))
+        cost, bound = S.guess_cost(value), S.guess_cost(value, S.LEAST_GUESSES)
+        assert bound <= cost and (bound >= S.LEAST_GUESSES) == (cost >= S.LEAST_GUESSES), value
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = S.scan_secrets(odd_docs).collect()
     assert len(found) == odd_docs.count()
