@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Further places where a credential is written; the last group is the value.  In an address it ends at the '@' before the host.
-CONTEXT = re.compile(r"""(?ai:\b(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|password|passwd|passwort|contraseña|mot\ de\ passe)["']?[\ ]*(?:[:=]|\bis\b)[\ ]*["']?"""
+#: "The token is ..." is also plain prose, so there the value needs a digit.
+CONTEXT = re.compile(r"""(?ai:(?:(?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|passwort|contraseña|mot\ de\ passe)|password|passwd)["']?[\ ]*(?:[:=]|\bis\b)"""
+                     r"""|(?:secret|token|api[_-]?key)["']?[\ ]*(?:[:=]|\bis\b(?=[\ ]*["']?[^\s"'<>0-9]*[0-9])))[\ ]*["']?"""
                      r"""|\bbearer[\ ]+)([^\s"'<>]{6,})|://[^\s/:@]{1,64}:([^\s"'<>@]{6,})""")
-CONTEXT_WORDS = ("pwd", "pass", "credential", "auth", "pin", "key", "bearer", "://", "contraseña")
+CONTEXT_WORDS = ("pwd", "pass", "credential", "auth", "pin", "key", "secret", "token", "bearer", "://", "contraseña")
 
 #: Words that people build passwords and placeholders from, most used first.
 COMMON_WORDS = (
@@ -41,6 +45,9 @@ NEXT_KEY = {pair for row in KEY_ROWS for line in (row, row[::-1]) for pair in zi
 LOOKALIKES = str.maketrans("4310$5@7", "aeiossat")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:19|20)\d\d")
 
+#: Punctuation of the text around a value, if nothing else follows a fixed format.
+CLOSING = ".,;:)]}"
+
 #: Characters of the longest word or date; repeats and walks can be longer.
 LONGEST_SEGMENT = 12
 
@@ -94,12 +101,24 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
     return best[-1]
 
 
+def merged(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The ranges that ``spans`` cover, in order and apart from each other."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
     """All secrets of one text as (start, end, kind), by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are matches of fixed formats.  A
     ``guarded`` span is a value in a credential context that costs at least
-    ``least_guesses`` and that no fixed format covers.  Offsets are characters.
+    ``least_guesses`` and that reaches beyond what fixed formats cover.  Offsets
+    are characters.
     """
     if not text:
         return []
@@ -111,10 +130,12 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
         found += [(*match.span(), "access") for match in ACCESS.finditer(text)]
     found += [(*match.span(), "hex") for match in HEX.finditer(text)]
     if any(word in lower for word in CONTEXT_WORDS):
-        known = sorted(found)
+        known = merged(found)
         for match in CONTEXT.finditer(text):
             start, end = match.span(match.lastindex)
-            if all(b <= start or a >= end for a, b, _ in known) and guess_cost(text[start:end], least_guesses) >= least_guesses:
+            at = bisect_right(known, start, key=itemgetter(0)) - 1
+            beyond = text[max(start, known[at][1]) if at >= 0 else start:end]
+            if beyond.strip(CLOSING) and guess_cost(text[start:end], least_guesses) >= least_guesses:
                 found.append((start, end, "guarded"))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "guarded"))}
     return sorted(found, key=lambda span: (span[0], order[span[2]], span[1]))

@@ -66,6 +66,21 @@ def test_values_are_taken_to_their_end():
     assert found("pwd: P4x@9kL!2mQz") == ["P4x@9kL!2mQz"]
 
 
+def test_values_beyond_a_fixed_format():
+    for text, left in {
+        "password: Tr0ub4dor&3xQz! next": "[secret] next",
+        "DB_PASSWORD=k9$Lm2!xQ7": "DB_PASSWORD=[secret]",
+        "MYSQL_PWD=k9$Lm2!xQ7": "MYSQL_PWD=[secret]",
+        "clientSecret: 'k9$Lm2!xQ7'": "clientSecret: '[secret]'",
+        "the token is k9$Lm2!xQ7": "the token is [secret]",
+        "X-Api-Key: k9$Lm2!xQ7": "X-Api-Key: [secret]",
+        "(password=hunter22), the token is deprecated": "([secret]), the token is deprecated",
+        "a compass: northwestern": "a compass: northwestern",
+    }.items():
+        assert S.redact(text, S.find_secrets(text)) == left
+    assert [kind for *_, kind in S.find_secrets("(password=hunter22),")] == ["assign"]
+
+
 def test_a_cost_that_is_enough_ends_the_reading():
     rng = random.Random(6)
     parts = ["password", "aaaaaaaa", "qwertyuiop", "2024-01-31", "x", "Q", "7", "#", "P@ss", "placeholder", "zzzz"]
