@@ -24,11 +24,13 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Further places where a credential is written; the last group is the value.  In an address it ends at the '@' before the host.
+#: Further places where a credential is written; the last group is the value.  In an address it ends at the '@' before the host;
+#: without one, or with a path after digits, what follows the colon is a port.
 #: "The token is ..." is also plain prose, so there the value needs a digit.
 CONTEXT = re.compile(r"""(?ai:(?:(?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|passwort|contraseña|mot\ de\ passe)|password|passwd)["']?[\ ]*(?:[:=]|\bis\b)"""
                      r"""|(?:secret|token|api[_-]?key)["']?[\ ]*(?:[:=]|\bis\b(?=[\ ]*["']?[^\s"'<>0-9]*[0-9])))[\ ]*["']?"""
-                     r"""|\bbearer[\ ]+)([^\s"'<>]{6,})|://[^\s/:@]{1,64}:([^\s"'<>@]{6,})""")
+                     r"""|\bbearer[\ ]+)([^\s"'<>]{6,})"""
+                     r"""|://[^\s/:@\[]*:(?![0-9]{1,5}[/?\#])(?=[^\s"'<>]{6})((?:(?!://)[^\s"'<>@])++(?:@[^\s"'<>@/?\#,]*)*)(?=@)""")
 CONTEXT_WORDS = ("pwd", "pass", "credential", "auth", "pin", "key", "secret", "token", "bearer", "://", "contraseña")
 
 #: Words that people build passwords and placeholders from, most used first.

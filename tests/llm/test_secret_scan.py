@@ -81,6 +81,14 @@ def test_values_beyond_a_fixed_format():
     assert [kind for *_, kind in S.find_secrets("(password=hunter22),")] == ["assign"]
 
 
+def test_passwords_in_addresses():
+    for clean in ("http://localhost:8080/index.html", "http://localhost:8080/users/mail@example.org", "http://[::1]:8080/a@b",
+                  "http://build-host:8080,http://test-host:9090/index.html"):
+        assert found(clean) == []
+    assert found("http://localhost:8080,postgres://app:Zk3!uW8$eR@db/x?mail=a@b") == ["Zk3!uW8$eR"]
+    assert found("redis://:Zk3!u@W8$eR@cache:6379/0") == ["Zk3!u@W8$eR"]
+
+
 def test_a_cost_that_is_enough_ends_the_reading():
     rng = random.Random(6)
     parts = ["password", "aaaaaaaa", "qwertyuiop", "2024-01-31", "x", "Q", "7", "#", "P@ss", "placeholder", "zzzz"]
