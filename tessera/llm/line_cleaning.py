@@ -60,13 +60,17 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads like text."""
+    """Whether a line reads like text.
+
+    Boilerplate phrases fail a line of which they make up a tenth or more.  Long
+    lines, such as whole articles without line breaks, may mention them.
+    """
     solid = F.greatest(F.length(F.regexp_replace(line, r"\s+", "")), F.lit(1))
     symbols = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s.,;:?'’\"()-]+", ""))
     capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
     separators = F.length(F.regexp_replace(line, r"[^|•»›]+", ""))
-    boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (symbols * 10 <= solid) & ((capitals * 2 <= solid) | (solid < 20)) & (separators < 3) & ~boilerplate
+    phrases = F.length(F.array_join(F.regexp_extract_all(F.lower(line), F.lit("|".join(BOILERPLATE)), F.lit(0)), ""))
+    return (symbols * 10 <= solid) & ((capitals * 2 <= solid) | (solid < 20)) & (separators < 3) & (phrases * 10 < solid)
 
 
 def clean_lines(docs: DataFrame, most_lost: float = 0.5, text: str = "text") -> DataFrame:

@@ -40,6 +40,14 @@ def test_lines(spark, odd_docs):
     assert rows[0].lost == rows[1].lost == 0 and rows[0].accepted and rows[0].clean_text is None
 
 
+def test_long_lines_may_mention_boilerplate(spark):
+    prose = "The mill on the river was rebuilt after the flood and has ground flour for the town ever since. " * 5
+    article = prose + "It is powered by water, as the privacy policy of its museum also says. " + prose
+    footer = "Powered by Mill. Read more in our privacy policy and terms of use. Click here to accept cookies. " * 10
+    rows = L.clean_lines(spark.createDataFrame([(article,), (footer,), (f"{prose}\nSign up for our letters and never miss a story.",)], "text string")).collect()
+    assert [(row.clean_text, row.accepted) for row in rows] == [(article, True), ("", False), (prose, True)]
+
+
 def test_good_documents_stay(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
