@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -57,6 +57,15 @@ def fingerprint_text(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">u8")[0])
 
 
+def _fingerprint(text: Column, shingle_words: int) -> Column:
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        values = np.array([fingerprint_text(x, shingle_words) for x in texts.to_pylist()], dtype=np.uint64)
+        return pa.array(values.view(np.int64))
+
+    return fingerprint.asNondeterministic()(text)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The id and SimHash ``fingerprint`` (a long) of every row.
 
@@ -64,12 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, doc_id: str = "doc_id"
     ``shingle_words`` words, repeats included, votes with the bits of its 64-bit
     hash; a shorter text is one shingle, and one without words has fingerprint 0.
     """
-    @F.arrow_udf("long")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        values = np.array([fingerprint_text(x, shingle_words) for x in texts.to_pylist()], dtype=np.uint64)
-        return pa.array(values.view(np.int64))
-
-    return docs.select(F.col(doc_id).alias("doc_id"), fingerprint.asNondeterministic()(F.col(text)).alias("fingerprint"))
+    return docs.select(F.col(doc_id).alias("doc_id"), _fingerprint(F.col(text), shingle_words).alias("fingerprint"))
 
 
 def _chains(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -153,6 +157,18 @@ def near_links(values: DataFrame, radius: int = 3) -> DataFrame:
     return links.unionByName(runs.mapInArrow(_links_in_buckets(radius), "one long, other long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, doc_id: str, text: str) -> DataFrame:
+    """:func:`near_duplicates` with ``root``, the fingerprint that tells a group from all others."""
+    prints = cut_lineage(fingerprints(docs, shingle_words, doc_id, text))
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
+    linked = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    ids = linked.join(groups, "root").select("fingerprint", "component_id", "root")
+    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose SimHash fingerprints are linked within ``radius`` bits.
@@ -163,30 +179,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
     link like any other.  Rows with a null doc_id get a group too, whose id is
     null if none of its rows has an id.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words, doc_id, text))
-    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
-    linked = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    groups = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = linked.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, radius, doc_id, text).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row per group of near duplicates: that with the smallest id.
 
-    All columns pass through.  Of rows that repeat the smallest id, one stays.
+    All columns pass through.  Of rows that repeat the smallest id, one stays in
+    each group; the same id may be the smallest of several.
     Rows without an id can't be told apart: they stay, as if alone.
     """
     named = docs.where(F.col(doc_id).isNotNull())
-    found = near_duplicates(named, shingle_words, radius, doc_id, text)
-    kept = cut_lineage(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("__kept")).agg(F.count("*").alias("__copies")))
+    found = _grouped(named, shingle_words, radius, doc_id, text)
+    kept = cut_lineage(found.groupBy(F.col("doc_id").alias("__kept")).agg(
+        F.count("*").alias("__copies"), F.max(F.col("doc_id") == F.col("component_id")).alias("__first")).where("__first"))
     rows = docs.join(kept, F.col(doc_id) == F.col("__kept"))
-    once = rows.where("__copies = 1") if (repeats := not kept.where("__copies > 1").isEmpty()) else rows
-    once = once.select(docs.columns).unionByName(docs.where(F.col(doc_id).isNull()))
-    return once.unionByName(rows.where("__copies > 1").select(docs.columns).dropDuplicates([doc_id])) if repeats else once
+    alone = docs.where(F.col(doc_id).isNull())
+    if kept.where("__copies > 1").isEmpty():
+        return rows.select(docs.columns).unionByName(alone)
+    # An id doesn't tell repeated rows apart, so they find their groups by fingerprint.
+    firsts = found.where("doc_id = component_id").select(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__value"), F.col("root").alias("__root")).distinct()
+    repeated = rows.where("__copies > 1").withColumn("__print", _fingerprint(F.col(text), shingle_words))
+    repeated = repeated.join(firsts, (F.col("__kept") == F.col("__id")) & (F.col("__print") == F.col("__value"))).dropDuplicates(["__kept", "__root"])
+    return rows.where("__copies = 1").select(docs.columns).unionByName(repeated.select(docs.columns)).unionByName(alone)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,6 +74,13 @@ def test_documents(spark, small):
     assert {row.doc_id: (int(row.fingerprint, 16), row.component_id) for row in found} == {i: (prints[i], groups[i]) for i in prints}
 
 
+def test_repeated_ids_in_several_groups(spark):
+    mill, ship, bees = "the mill grinds flour by the river", "a ship sails north with salt and wool", "bees gather in the old orchard at noon"
+    docs = spark.createDataFrame([(1, mill), (1, ship), (1, ship), (2, mill), (3, bees), (4, bees), (4, "x y z"), (5, ship)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept)) == [(1, ship), (1, mill), (3, bees), (4, "x y z")]
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = simhash.near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
