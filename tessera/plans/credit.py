@@ -515,24 +515,20 @@ FROM b LEFT JOIN c ON c.col = b.col AND c.grp = b.grp AND c.bin = b.bin
 def correlations(df: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Pearson correlation for every ordered pair of columns, from one distributed pass.
 
-    MLlib accumulates the (columns x columns) moment matrix with a tree
-    aggregate; only that small matrix reaches the driver.  A constant column
-    has no correlation (NULL), including with itself.  Rows with a NULL in any
-    of the columns are left out.
+    Only one row, with a value per pair, reaches the driver.  A constant column
+    has no correlation (NULL), including with itself.  Each pair leaves out only
+    the rows in which one of its own columns is NULL.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
     cols = list(cols)
-    vec = VectorAssembler(inputCols=cols, outputCol="_f", handleInvalid="skip").transform(
-        df.select(*[F.col(c).cast("double") for c in cols]))
-    matrix = Correlation.corr(vec, "_f", "pearson").first()[0].toArray()
-    spread = df.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            ok = (spread[a] or 0) > 0 and (spread[b] or 0) > 0
-            v = float(matrix[i][j]) if ok else None
-            rows.append((a, b, 1.0 if ok and i == j else (None if v is not None and v != v else v)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
+    # Sums of squares instead of corr, which divides by zero if a column is constant.
+    values = df.select(*[F.col(c).cast("double") for c in cols]).agg(*[F.stddev_pop(c) for c in cols], *[
+        total(a, b) for a, b in pairs for total in (F.regr_sxy, F.regr_sxx, F.regr_syy)]).first()
+    found = {(c, c): 1.0 if spread else None for c, spread in zip(cols, values)}
+    for i, (a, b) in enumerate(pairs):
+        both, one, other = values[len(cols) + 3 * i:len(cols) + 3 * i + 3]
+        found[a, b] = found[b, a] = both / (one ** 0.5 * other ** 0.5) if one and other else None
+    rows = [(a, b, found[a, b]) for a in cols for b in cols]
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
