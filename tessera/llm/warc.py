@@ -119,6 +119,8 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, path = _store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=False))
+        if packed := [info.path for info in found if info.path.endswith(".warc.gz")]:
+            raise ValueError(f"compressed archives have to be unpacked first: {packed[0]}")
         return [ArchiveFile(info.path) for info in sorted(found, key=lambda info: -(info.size or 0))
                 if info.is_file and info.path.endswith(".warc")]
 
@@ -133,7 +135,8 @@ class WarcReader(DataSourceReader):
                 row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
                 end = file.tell() + int(headers["content-length"])
                 if wants_block and _accepts(self.tests, row):
-                    row["payload_bytes"], coded = self._http_head(file, end)
+                    http = headers.get("content-type", "").lower().startswith("application/http")
+                    row["payload_bytes"], coded = self._http_head(file, end) if http else (end - file.tell(), False)
                     if wants_payload and row["record_type"] != "revisit":
                         body = file.read(end - file.tell())
                         row["payload"] = gzip.decompress(body) if coded else body
