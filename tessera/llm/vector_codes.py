@@ -25,7 +25,7 @@ SCALE = 4096
 #: Larger whole numbers could overflow a squared distance.
 MOST = 1 << 29
 #: Width of a grid cell, in scaled units.
-CELL = 1024
+CELL = 512
 #: A task forgets its cells when it knows more than this.
 MOST_CELLS = 200_000
 

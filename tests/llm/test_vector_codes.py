@@ -47,7 +47,7 @@ def test_documented_tables(spark, small):
 def test_only_entries_that_may_be_nearest_are_compared():
     rng = np.random.default_rng(1)
     points = rng.normal(0, 500, (5000, 4)).astype(np.int64)
-    find = vector_codes.NearestEntry(points[:16].tolist())
+    find = vector_codes.NearestEntry(points[:16].tolist(), cell=256)
     for _ in range(2):
         index, distance = find(points)
         every = ((points[:, None] - points[:16]) ** 2).sum(axis=2)
