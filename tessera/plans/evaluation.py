@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import attach_scalars, top_k
-from tessera.session import output_dir
+from tessera.session import model_home, output_dir
 from tessera.sources import io
 from tessera.sources.tables import load
 
@@ -281,7 +282,8 @@ def embedding_head_training(emb: DataFrame, path: str | None = None) -> tuple[Da
     test = data.where(F.col("split") == "test")
     model = fit_head(train)
     if path:
-        model.write().overwrite().save(path)
+        model.write().overwrite().save(f"{path}/model")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
     scored = score_head(model, test)
     classes = scored.select(F.col("true_label").alias("c")).union(scored.select(F.col("pred_label"))).distinct()
     tp = scored.where("correct").groupBy(F.col("true_label").alias("c")).count().withColumnRenamed("count", "tp")
@@ -298,6 +300,16 @@ def embedding_head_training(emb: DataFrame, path: str | None = None) -> tuple[Da
     return out.select("x.*"), model
 
 
+def saved_head(emb: DataFrame, path: str):
+    """The head saved at ``path``; it is trained on ``emb`` first if there is none."""
+    from pyspark.ml.classification import LogisticRegressionModel
+    try:
+        emb.sparkSession.read.parquet(f"{path}/complete")
+    except AnalysisException:
+        embedding_head_training(emb, path)
+    return LogisticRegressionModel.load(f"{path}/model")
+
+
 # ---------------------------------------------------------------- training logs
 
 def training_curves(log: DataFrame) -> DataFrame:
@@ -385,13 +397,12 @@ def run_training_curves(spark, base):
 
 
 def run_embedding_head_training(spark, base):
-    return embedding_head_training(load(spark, base, "embeddings"), output_dir(spark, "embedding_head"))[0]
+    return embedding_head_training(load(spark, base, "embeddings"), model_home(spark, "embedding_head", base))[0]
 
 
 def run_score_embeddings(spark, base):
     emb = load(spark, base, "embeddings")
-    _, model = embedding_head_training(emb, output_dir(spark, "embedding_head"))
-    return score_head(model, emb.where(F.col("embedding").isNotNull() & F.col("label").isNotNull()))
+    return score_head(saved_head(emb, model_home(spark, "embedding_head", base)), emb.where(F.col("embedding").isNotNull() & F.col("label").isNotNull()))
 
 
 def run_classifier_evaluation_report(spark, base):

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tessera.functions.exprs import blank_to
 from tessera.operators.relational import attach_scalars
 from tessera.plans import postings as P
 from tessera.plans.credit import regression_metrics
-from tessera.session import output_dir
+from tessera.session import model_home
 from tessera.sources.tables import load
 
 UNKNOWN = P.UNKNOWN
@@ -249,26 +250,42 @@ def _postings(spark, base):
     return P.clean_postings(load(spark, base, "job_cards"))
 
 
+def saved_model(spark: SparkSession, kind: type, path: str, train: Callable[[], object]):
+    """The model of class ``kind`` and its codes from ``path``; ``train`` has to save them there if they are missing.
+
+    Codes are written after their model, so they tell that both are complete.
+    """
+    try:
+        codes = _load_json(spark, f"{path}/codes")
+    except AnalysisException:
+        train()
+        codes = _load_json(spark, f"{path}/codes")
+    return kind.load(f"{path}/model"), codes
+
+
 def run_posting_city_classifier(spark, base):
-    return city_classifier(_postings(spark, base), output_dir(spark, "city_classifier"))[0]
+    return city_classifier(_postings(spark, base), model_home(spark, "city_classifier", base))[0]
 
 
 def run_posting_salary_regression(spark, base):
-    return salary_regression(_postings(spark, base), output_dir(spark, "salary_regression"))[0]
+    return salary_regression(_postings(spark, base), model_home(spark, "salary_regression", base))[0]
 
 
 def run_posting_forest_models(spark, base):
-    return forest_models(_postings(spark, base), output_dir(spark, "posting_forests"))[0]
+    return forest_models(_postings(spark, base), model_home(spark, "posting_forests", base))[0]
 
 
 def run_predict_salary(spark, base):
-    postings = _postings(spark, base).cache()
-    _, lin, lcodes = salary_regression(postings, output_dir(spark, "salary_regression"))
-    _, _, (forest, fcodes) = forest_models(postings, output_dir(spark, "posting_forests"))
-    return predict_salary(postings, lin, lcodes, forest, fcodes)
+    from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
+    linear = saved_model(spark, LinearRegressionModel, model_home(spark, "salary_regression", base),
+                         lambda: run_posting_salary_regression(spark, base))
+    forest = saved_model(spark, RandomForestRegressionModel, f"{model_home(spark, 'posting_forests', base)}/salary",
+                         lambda: run_posting_forest_models(spark, base))
+    return predict_salary(_postings(spark, base), *linear, *forest)
 
 
 def run_predict_city_classes(spark, base):
-    postings = _postings(spark, base).cache()
-    _, model, codes = city_classifier(postings, output_dir(spark, "city_classifier"))
-    return score_city(model, codes, postings).select("id", "predicted", "top3")
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+    model, codes = saved_model(spark, DecisionTreeClassificationModel, model_home(spark, "city_classifier", base),
+                               lambda: run_posting_city_classifier(spark, base))
+    return score_city(model, codes, _postings(spark, base)).select("id", "predicted", "top3")

@@ -44,7 +44,7 @@ EDUCATION_EXTENDED = [("博士", "博士"), ("硕士", "硕士"), ("本科", "
                       ("高中|中专", "高中"), ("不限", "学历不限")]
 # Experience bands: (pattern, label), first hit wins.
 EXPERIENCE_BANDS = [("应届|在校|实习|管培|培训生|校招", "应届"), ("1年以下|1年以内|无需经验|无经验", "应届"),
-                    ("1-3年|1-3 年", "1-3年"), ("3-5年", "3-5年"), ("5-10年", "5-10年"),
+                    ("1-3年|1-3 年", "1-3年"), ("3-5年|3-5 年", "3-5年"), ("5-10年|5-10 年", "5-10年"),
                     ("10年|十年以上", "10年以上"), ("不限", "经验不限")]
 # Head-count bands from free company text.
 COMPANY_SIZE_RULES = [("10000人以上|万人以上", "10000人以上"), ("1000-9999人|1000-10000人", "1000-9999人"),

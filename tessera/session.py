@@ -51,6 +51,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.match(r"local(\[|$)", spark.sparkContext.master))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -61,7 +65,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tessera-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
@@ -95,14 +99,23 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def model_home(spark: SparkSession, name: str, base: str) -> str:
+    """The folder where the model ``name`` trained on the tables in ``base`` is saved and looked for."""
+    key = "".join(ch if ch.isalnum() else "_" for ch in base.strip("/"))
+    return f"{output_root(spark)}/{name}/{key}"
+
+
 def database_url(spark: SparkSession, name: str) -> str:
     """JDBC URL for result tables: ``spark.tessera.jdbcUrl`` when set.
 
-    Without a configured database the results go to an embedded Derby
-    database inside the session's output folder; it is visible only to this
-    Spark process, which suits local runs and tests.
+    Without a configured database the results of a local session go to an
+    embedded Derby database inside its output folder; it is visible only to
+    this Spark process.  On a cluster that is an error: every executor would
+    open a database of its own.
     """
     url = spark.conf.get("spark.tessera.jdbcUrl", None)
     if url:
         return url
+    if not _is_local(spark):
+        raise ValueError("set spark.tessera.jdbcUrl to the database for result tables")
     return f"jdbc:derby:{output_dir(spark, name)}/db;create=true"

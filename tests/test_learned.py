@@ -170,3 +170,17 @@ def test_best_model_with_a_fitted_form_is_saved(spark, small, tmp_path):
     M.compare_models(raw, models=("forest", "logistic", "knn"), folds=2, path=str(tmp_path), params=params)
     kind, model, scaler = M.load_best(spark, str(tmp_path))
     assert kind == "logistic" and M.score_accounts(raw, model, scaler).count() == raw.count()
+
+
+def test_saved_posting_models_are_not_trained_again(spark, small, tmp_path):
+    from pyspark.ml.regression import LinearRegressionModel
+    postings = P.clean_postings(load(spark, small, "job_cards"))
+    fits = []
+
+    def train():
+        fits.append(PM.salary_regression(postings, str(tmp_path))[1])
+
+    for _ in range(2):
+        model, codes = PM.saved_model(spark, LinearRegressionModel, str(tmp_path), train)
+        assert model.intercept == fits[0].intercept and set(codes) == set(PM.SALARY_FEATURES)
+    assert len(fits) == 1

@@ -43,7 +43,7 @@ def test_education(spark, text, basic, extended):
 
 
 @pytest.mark.parametrize("text,basic,bands", [
-    ("3年以上", "3年以上", ""), ("1-3年", "1-3年", "1-3年"), ("在校/应届", "应届", "应届"),
+    ("3年以上", "3年以上", ""), ("3-5 年", "3-5年", "3-5年"), ("5-10 年", "5-10年", "5-10年"), ("1-3年", "1-3年", "1-3年"), ("在校/应届", "应届", "应届"),
     ("经验不限", "经验不限", "经验不限"), ("5 年 经验", "5年以上", ""), (None, "", ""),
 ])
 def test_experience(spark, text, basic, bands):
