@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import pct
+from tessera.sources.io import replace_table
 from tessera.sources.tables import load
 
 # Tracked indices of the overview page.
@@ -334,6 +335,39 @@ SELECT (SELECT at_ts FROM w) AS as_of,
 """
 
 
+# ---------------------------------------------------------------- timeline
+
+def market_timeline(raw: DataFrame, ttl: dict[str, int] | None = None) -> DataFrame:
+    """What ``market_overview`` shows at every full minute, for minutes with anything to show.
+
+    Each part is built once per snapshot.  A snapshot then goes to the few minutes
+    that its time to live reaches, and every minute takes the latest one, so the
+    history is read once however many moments are asked for.
+    """
+    ttl = {**OVERVIEW_TTL, **(ttl or {})}
+
+    def listed(rows: DataFrame, at: str, order: list[Column], *fields: str) -> DataFrame:
+        entry = F.struct(*[column.alias(f"k{i}") for i, column in enumerate(order)], F.struct(*fields).alias("v"))
+        return rows.groupBy(F.col(at).alias("at")).agg(F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["v"]).alias("value"))
+
+    change = F.col("change_pct")
+    parts = {
+        "indices": listed(quote_changes(raw), "snapshot_ts", [], "code", "name", "price", "change", "change_pct"),
+        "sectors": listed(ticks(raw, ("sector",)), "snapshot_ts", [change.isNull(), -change, F.col("code")], "code", "name", "change_pct"),
+        "breadth": market_breadth(raw).select(F.col("snapshot_ts").alias("at"),
+                                              F.struct("snapshot_ts", "advancing", "declining", "unchanged", "ad_ratio").alias("value")),
+        "alerts": listed(all_alerts(raw), "timestamp", [F.col("seq")], "level", "type", "message", "value"),
+    }
+    out = None
+    for name, rows in parts.items():
+        first = F.timestamp_seconds(F.ceil(F.unix_micros("at") / F.lit(60_000_000)) * 60)
+        last = F.col("at") + F.make_interval(secs=F.lit(ttl[name]))
+        shown = rows.where(first <= last).select("at", "value", F.explode(F.sequence(first, last, F.expr("interval 1 minute"))).alias("as_of"))
+        latest = shown.groupBy("as_of").agg(F.max_by("value", "at").alias(name))
+        out = latest if out is None else out.join(latest, "as_of", "full")
+    return out.select("as_of", *parts)
+
+
 # ---------------------------------------------------------------- feed lines
 
 def quotes_from_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -399,6 +433,10 @@ def run_alert_feed(spark, base):
     return all_alerts(_ticks(spark, base))
 
 
+def run_market_timeline(spark, base):
+    return replace_table(market_timeline(load(spark, base, "market_ticks")), "market_timeline")
+
+
 def run_market_overview(spark, base):
     return market_overview(_ticks(spark, base))
 
