@@ -12,12 +12,15 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from functools import lru_cache
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import _vocabulary, read_ranks
+
 BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?a:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -26,8 +29,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Further places where a credential is written; the last group is the value.  In an address it ends at the '@' before the host;
 #: without one, or with a path after digits, what follows the colon is a port.
-#: "The token is ..." is also plain prose, so there the value needs a digit.
-CONTEXT = re.compile(r"""(?ai:(?:(?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|passwort|contraseña|mot\ de\ passe)|password|passwd)["']?[\ ]*(?:[:=]|\bis\b)"""
+#: "The password is ..." is also plain prose, so after "is" the value needs a digit, a symbol between letters or a capital after a small one.
+CHOSEN = r"""(?=[\ ]*["']?[^\s"'<>]*?(?:[0-9]|(?-i:[a-z][A-Z])|[a-z][!\#$%&*+=?@^_~][a-z]))"""
+CONTEXT = re.compile(r"""(?ai:(?:(?:(?<![a-z0-9])(?:pwd|pass|passphrase|passcode|credentials?|auth|pin|secret[_-]key|access[_-]key|private[_-]key|passwort|contraseña|mot\ de\ passe)|password|passwd)["']?[\ ]*(?:[:=]|\bis\b""" + CHOSEN + r""")"""
                      r"""|(?:secret|token|api[_-]?key)["']?[\ ]*(?:[:=]|\bis\b(?=[\ ]*["']?[^\s"'<>0-9]*[0-9])))[\ ]*["']?"""
                      r"""|\bbearer[\ ]+)([^\s"'<>]{6,})"""
                      r"""|://[^\s/:@\[]*:(?![0-9]{1,5}[/?\#])(?=[^\s"'<>]{6})((?:(?!://)[^\s"'<>@])++(?:@[^\s"'<>@/?\#,]*)*)(?=@)""")
@@ -42,6 +46,19 @@ COMMON_WORDS = (
     "spring", "autumn", "love", "money", "house", "computer", "internet", "server", "database", "system", "public",
 )
 WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+
+
+@lru_cache(maxsize=1)
+def word_ranks(vocabulary: bytes | None) -> dict[str, int]:
+    """The common words, then the whole words of a tokenizer's vocabulary, which are ranked by their use in plain text."""
+    ranks = dict(WORD_RANK)
+    for token in read_ranks(vocabulary) if vocabulary else ():
+        word = token[1:].decode("utf-8", "ignore")
+        if token[:1] == b" " and len(word) > 2 and word.isalpha() and word.islower():
+            ranks.setdefault(word, len(ranks) + 1)
+    return ranks
+
+
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEY = {pair for row in KEY_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
 LOOKALIKES = str.maketrans("4310$5@7", "aeiossat")
@@ -57,7 +74,7 @@ LONGEST_SEGMENT = 12
 LEAST_GUESSES = 8.0
 
 
-def guess_cost(value: str, enough: float = math.inf) -> float:
+def guess_cost(value: str, enough: float = math.inf, ranks: dict[str, int] = WORD_RANK) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs.
 
     Segments are common words (also with look-alike characters or capitals),
@@ -87,9 +104,9 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
         if end - walk >= 3:
             options.append(best[walk] + 1.5 + math.log10(end - walk))
         for size in range(2, min(LONGEST_SEGMENT, end) + 1):
-            rank = WORD_RANK.get(plain[end - size:end]) or WORD_RANK.get(spelled[end - size:end])
+            rank = ranks.get(plain[end - size:end]) or ranks.get(spelled[end - size:end])
             if rank:
-                changed = value[end - size:end] != plain[end - size:end] or plain[end - size:end] not in WORD_RANK
+                changed = value[end - size:end] != plain[end - size:end] or plain[end - size:end] not in ranks
                 options.append(best[end - size] + math.log10(rank + 1) + 0.6 * changed + 0.3)
         for size in (4, 6, 7, 8, 10):
             if size <= end and DATE.fullmatch(value, end - size, end):
@@ -114,7 +131,7 @@ def merged(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES, ranks: dict[str, int] = WORD_RANK) -> list[tuple[int, int, str]]:
     """All secrets of one text as (start, end, kind), by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are matches of fixed formats.  A
@@ -137,7 +154,7 @@ def find_secrets(text: str | None, least_guesses: float = LEAST_GUESSES) -> list
             start, end = match.span(match.lastindex)
             at = bisect_right(known, start, key=itemgetter(0)) - 1
             beyond = text[max(start, known[at][1]) if at >= 0 else start:end]
-            if beyond.strip(CLOSING) and guess_cost(text[start:end], least_guesses) >= least_guesses:
+            if beyond.strip(CLOSING) and guess_cost(text[start:end], least_guesses, ranks) >= least_guesses:
                 found.append((start, end, "guarded"))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "guarded"))}
     return sorted(found, key=lambda span: (span[0], order[span[2]], span[1]))
@@ -153,17 +170,22 @@ def redact(text: str, spans: list[tuple[int, int, str]], mark: str = "[secret]")
     return "".join([*out, text[at:]])
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", least_guesses: float = LEAST_GUESSES) -> DataFrame:
+def scan_secrets(docs: DataFrame, text: str = "text", least_guesses: float = LEAST_GUESSES, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with the secrets of every whole text and the text without them.
 
     Adds secrets (an array of start, end and kind) and redacted.  Null and empty
     texts have none and stay as they are.  Other columns pass through; columns
     already named like the new ones are replaced.
+
+    ``vocabulary`` names a rank file of a byte-level tokenizer, whose words are
+    cheap to guess; by default the 50k file in ``TOKENIZER_DIR``.
     """
+    words = _vocabulary(vocabulary)
+
     @F.arrow_udf("secrets array<struct<start:int,end:int,kind:string>>, redacted string")
     def scan(texts: pa.Array) -> pa.Array:
-        bodies = texts.to_pylist()
-        found = [find_secrets(body, least_guesses) for body in bodies]
+        bodies, ranks = texts.to_pylist(), word_ranks(words)
+        found = [find_secrets(body, least_guesses, ranks) for body in bodies]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         rows = [[dict(zip(("start", "end", "kind"), span)) for span in spans] for spans in found]
         changed = [redact(body, spans) if spans else None for body, spans in zip(bodies, found)]

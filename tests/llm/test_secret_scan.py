@@ -103,3 +103,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(found) == odd_docs.count()
     assert all(row.redacted == row.text and row.secrets == [] for row in found)
     assert S.scan_secrets(no_docs).count() == 0
+
+
+def test_prose_stays_whole(spark):
+    prose = ["The mountain pass is located near the village", "The password is incorrect", "The pin is removable", "Access: pass: available on request",
+             "My password is required here, and the credential is temporarily suspended."]
+    # Made-up credentials.
+    secrets = ["the password is Tr!ckyZebra", "her pin is 83920174655", "pwd: gT7#kk2Lq9"]
+    rows = spark.createDataFrame([(text,) for text in prose + secrets], "text string")
+    found = {row.text: row.redacted for row in S.scan_secrets(rows).collect()}
+    assert all(found[text] == text for text in prose)
+    assert all(found[text].endswith("[secret]") for text in secrets)
