@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
+#: All but the marks that rarely stand in text: those of markup, code and drawings.  Quotes, dashes and full stops of any script are ordinary.
+MARKS = r"[^#*$%&|<>{}\[\]=~^_+/@\\\\\u2190-\u2BFF]+"
+
 #: Phrases of pages around a text, rather than of the text.
 BOILERPLATE = ("all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie policy",
                "accept cookies", "subscribe to our", "sign up for", "click here", "read more", "share this", "lorem ipsum",
@@ -66,7 +69,7 @@ def good_line(line: Column) -> Column:
     lines, such as whole articles without line breaks, may mention them.
     """
     solid = F.greatest(F.length(F.regexp_replace(line, r"\s+", "")), F.lit(1))
-    symbols = F.length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s.,;:?'’\"()-]+", ""))
+    symbols = F.length(F.regexp_replace(line, MARKS, ""))
     capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
     separators = F.length(F.regexp_replace(line, r"[^|•»›]+", ""))
     phrases = F.length(F.array_join(F.regexp_extract_all(F.lower(line), F.lit("|".join(BOILERPLATE)), F.lit(0)), ""))

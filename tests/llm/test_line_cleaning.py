@@ -54,3 +54,10 @@ def test_good_documents_stay(spark):
     rows = L.run_quality_rules(spark, folder).join(labels, "doc_id").where("not base_failed").toPandas()
     assert rows[rows.quality == 1].kept.mean() > 0.99
     assert rows[rows.quality == 0].kept.mean() < 0.2
+
+
+def test_punctuation_of_other_scripts_and_dialogue(spark):
+    lines = ["今天下午，委员会决定：先修桥，再修路。“很好！”大家说。", "“Wait!” she cried — “don’t go… not yet!”", "« Où vas-tu ? » demanda-t-il ; elle ne répondit pas !",
+             "¿Quién viene? ¡Nadie, por ahora!", "=== ### *** <<>> ||| {} [] ###"]
+    rows = spark.createDataFrame([(line,) for line in lines], "text string")
+    assert {row.text for row in L.clean_lines(rows).where("accepted").collect()} == set(lines[:4])
