@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontamination, language_id, secret_scan, simhash
@@ -25,8 +25,13 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a recognisable language; those without any letter go."""
+    """Documents with a recognisable language; those without any letter go.
+
+    If no document names its language, there is nothing to learn from and all stay.
+    """
     model = language_id.train(docs.where(~language_id.hold_out()))
+    if not model.languages:
+        return docs
     named = language_id.identify_languages(whole_rows(docs), model, text="doc.text")
     return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
 
@@ -36,18 +41,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return simhash.drop_near_duplicates(docs)
 
 
+def replace_text(docs: DataFrame, text: Column, changed: Column, names: list[str]) -> DataFrame:
+    """The columns ``names`` of ``doc`` with another text, and ``n_chars`` to match where it changed."""
+    new = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(F.col("doc.n_chars")).cast("long")}
+    return docs.select(*[new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in names])
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't repeat the benchmark; others stay whole."""
+    """Documents that don't repeat the benchmark; what others share with it in passing is cut out."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontamination.find_contamination(whole_rows(docs), benchmark, text="doc.text").where("not contaminated").select("doc.*")
+    found = decontamination.find_contamination(whole_rows(docs), benchmark, text="doc.text").where("not contaminated")
+    return replace_text(found, F.col("clean_text"), F.col("n_hit") > 0, docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret and ``n_chars`` to match."""
     scanned = secret_scan.scan_secrets(whole_rows(docs), text="doc.text")
-    kept = {name: F.col(f"doc.`{name}`") for name in docs.columns}
-    changed = kept | {"text": F.col("redacted"), "n_chars": F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("doc.n_chars")).cast("long")}
-    return scanned.select(*[changed[name].alias(name) for name in docs.columns])
+    return replace_text(scanned, F.col("redacted"), F.size("secrets") > 0, docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
