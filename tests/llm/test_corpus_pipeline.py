@@ -52,3 +52,16 @@ def test_no_documents(spark, folder, tmp_path):
     docs.where(F.lit(False)).write.parquet(str(tmp_path / "documents.parquet"))
     os.symlink(f"{folder}/benchmark.parquet", tmp_path / "benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_unlabelled_documents_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_language(spark, docs, folder).count() == docs.count()
+
+
+def test_passing_mention_of_the_benchmark_is_cut_out(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(1)
+    prose = " ".join(f"word{i}" for i in range(600))
+    long = docs.withColumn("text", F.lit(f"{prose} {ITEM} {prose}"))
+    kept, = corpus_pipeline.drop_contaminated(spark, long, folder).collect()
+    assert ITEM not in kept.text and kept.text.startswith(prose) and kept.text.endswith(prose) and kept.n_chars == len(kept.text)
