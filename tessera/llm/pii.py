@@ -44,13 +44,25 @@ LOOSE = {
 }
 LOOSE_HINT = {"email": r"\bdot\b", "card": r"[0-9]{4}[ -]?[0-9]{4}", "phone": r"[0-9]{3}[ .-][0-9]{4}", "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\b"}
 
+#: Common given names in English, German, French, Spanish and Italian.
+GIVEN_NAMES = """
+Adam Alan Alice Amy Andrew Angela Ann Anna Anne Anthony Barbara Benjamin Brian Carol Charles Christine Christopher Daniel David Deborah Dennis
+Donald Dorothy Edward Elizabeth Emily Emma Eric Eva Frank Gary George Grace Hannah Helen Henry Jack Jacob James Jane Jason Jeffrey Jennifer
+Jessica John Joseph Julia Karen Kevin Laura Linda Lisa Margaret Mark Martin Mary Matthew Michael Michelle Nancy Nicole Oliver Patricia Patrick
+Paul Peter Rachel Rebecca Richard Robert Ruth Samuel Sandra Sarah Scott Simon Sophie Stephen Steven Susan Thomas Timothy Victoria William
+Andreas Claudia Dieter Fritz Hans Heike Jens Jürgen Karl Katharina Klaus Monika Petra Sabine Stefan Ursula Uwe Wolfgang
+Antoine Camille Claire Élise François Isabelle Jacques Jean Louis Luc Marie Nathalie Nicolas Philippe Pierre Sylvie
+Alejandro Ana Antonio Carlos Carmen Diego Elena Fernando Francisco Isabel Javier Jose José Juan Lucia Lucía Luis Manuel Maria María Miguel Pablo Pilar
+Alessandro Chiara Francesca Giovanni Giulia Giuseppe Lorenzo Marco Matteo Paola
+"""
+
 #: Gazetteers: endings of mail hosts, first digits of card issuers and of area codes, and given names.
 GAZETTEER = {
     "email": r"(?i)\b(com|org|net|edu|gov|io|de|fr|es|it|nl|uk|eu|ch|at|info)$",
     "ip": r"^(?!0|127\.|255\.)",
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6)",
     "phone": r"^(\+|\(?[2-9][0-9]{2})",
-    "name": r"\b(James|Mary|John|Anna|Maria|Peter|Paul|Thomas|Michael|Sarah|David|Laura|Hans|Klaus|Sabine|Pierre|Marie|Jean|Carlos|Lucia|Jose|Carmen)\b",
+    "name": rf"\b(?:{'|'.join(GIVEN_NAMES.split())})\b",
 }
 #: Words near personal data, and near numbers that only look like it.
 CONTEXT = {
@@ -66,17 +78,48 @@ CONTEXT_CHARS = 40
 LABELERS = ("format", "gazetteer", "checksum", "context")
 
 
+SPANS = "array<struct<at:int,end:int,value:string>>"
+#: Matches that are placed at a time: appending to an array copies it, so long lists of matches are put together from short ones.
+BLOCK = 256
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (at, end, value), in characters."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)  # the text between the matches, one piece more than those
     pieces = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<at:int,end:int,value:string>>)").alias("spans"))
-    return F.aggregate(pieces, start, lambda done, piece: F.struct(
-        (done["at"] + piece["gap"] + F.length(piece["value"])).alias("at"),
-        F.concat(done["spans"], F.array(F.struct((done["at"] + piece["gap"]).alias("at"),
-                                                 (done["at"] + piece["gap"] + F.length(piece["value"])).alias("end"),
-                                                 piece["value"].alias("value")))).alias("spans")), lambda done: done["spans"])
+    blocks = using(pieces, lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)),
+                                                     lambda first: F.slice(whole, first, BLOCK)))
+    placed = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
+
+    def place(done: Column, piece: Column) -> Column:
+        at = done["at"] + piece["gap"]
+        end = at + F.length(piece["value"])
+        return placed(end, F.concat(done["spans"], F.array(F.struct(at.alias("at"), end.alias("end"), piece["value"].alias("value")))))
+
+    none = F.expr(f"cast(array() as {SPANS})")
+    return F.aggregate(
+        blocks, F.array(placed(F.lit(0), none)),
+        lambda done, block: F.concat(done, F.array(F.aggregate(block, placed(F.element_at(done, -1)["at"], none), place))),
+        lambda done: F.flatten(F.transform(done, lambda block: block["spans"])))
+
+
+def using(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), make), 1)
+
+
+def n_below(ascending: Column, limit: Column) -> Column:
+    """How many numbers of a sorted array are smaller than ``limit``, by binary search."""
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(27, -1, -1)]), F.lit(0),
+                       lambda n, step: F.when(F.get(ascending, n + step - 1) < limit, n + step).otherwise(n))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+    edge = lambda name: F.array_sort(F.transform(others, lambda span: span[name]))
+    return using(F.struct(edge("at").alias("starts"), edge("end").alias("ends")), lambda edges: F.filter(
+        spans, lambda span: n_below(edges["starts"], span["end"]) == n_below(edges["ends"], span["at"] + 1)))
 
 
 def digits(value: Column) -> Column:
@@ -116,28 +159,33 @@ def votes(kind: Column, value: Column, around: Column, strict: Column) -> Column
 
 
 def propose(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with its ``base`` spans and all ``candidates`` with their votes."""
+    """``docs`` without the text, with all candidates and their votes in ``__candidates``."""
     body = F.coalesce(F.col(text), F.lit(""))
-    none = F.expr("cast(array() as array<struct<at:int,end:int,value:string>>)")
+    # The text in pieces as long as a context, after a blank one, as reaching far into a long text would be slow.
+    pieces = F.regexp_extract_all(F.concat(F.lit(" " * CONTEXT_CHARS), body), F.lit(f"(?s).{{1,{CONTEXT_CHARS}}}"), F.lit(0))
+
+    def context(pieces: Column, at: Column) -> Column:
+        piece = F.floor(at / CONTEXT_CHARS).cast("int")
+        return F.substring(F.concat(F.get(pieces, piece), F.coalesce(F.get(pieces, piece + 1), F.lit(""))), at % CONTEXT_CHARS + 1, F.lit(CONTEXT_CHARS))
 
     def search(kind: str, pattern: str, hint: str, strict: bool) -> Column:
-        spans = F.when(body.rlike(hint), find_spans(body, pattern)).otherwise(none)
+        spans = F.when(body.rlike(hint), find_spans(body, pattern)).otherwise(F.expr(f"cast(array() as {SPANS})"))
         if strict:
             spans = F.filter(spans, lambda span: valid(kind, span["value"]))
         return F.transform(spans, lambda span: F.struct(
-            span["at"].alias("at"), span["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"),
-            span["value"].alias("value"),
-            F.substring(body, F.greatest(span["at"] - CONTEXT_CHARS + 1, F.lit(1)),
-                        span["end"] - span["at"] + 2 * CONTEXT_CHARS).alias("around")))
+            span["at"].alias("at"), span["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), span["value"].alias("value")))
+
+    def judge(spans: Column) -> Column:
+        return using(pieces, lambda pieces: F.transform(spans, lambda span: F.struct(
+            span["at"].alias("at"), span["end"].alias("end"), span["kind"].alias("kind"), span["strict"].alias("strict"),
+            using(F.concat(context(pieces, span["at"]), span["value"], F.coalesce(context(pieces, span["end"] + CONTEXT_CHARS), F.lit(""))),
+                  lambda around: votes(span["kind"], span["value"], around, span["strict"])).alias("votes"))))
 
     found = docs.withColumn("__base", F.concat(*[search(kind, pattern, BASE_HINT[kind], True) for kind, pattern in BASE.items()]))
     found = found.withColumn("__loose", F.concat(*[search(kind, pattern, LOOSE_HINT[kind], False) for kind, pattern in LOOSE.items()]))
-    fresh = F.filter("__loose", lambda new: ~F.exists("__base", lambda old: (old["at"] < new["end"]) & (new["at"] < old["end"])))
-    judged = F.transform(F.concat("__base", fresh), lambda span: F.struct(
-        span["at"].alias("at"), span["end"].alias("end"), span["kind"].alias("kind"), span["strict"].alias("strict"),
-        votes(span["kind"], span["value"], span["around"], span["strict"]).alias("votes")))
-    rest = [F.col(f"`{name}`") for name in docs.columns if name not in (text, "candidates")]
-    return found.select(*rest, judged.alias("candidates"))
+    candidates = using(F.concat("__base", F.when(F.size("__loose") > 0, apart_from(F.col("__loose"), F.col("__base"))).otherwise(F.col("__loose"))),
+                       lambda spans: F.when(F.size(spans) > 0, judge(spans)).otherwise(F.array()))
+    return found.select(*[F.col(f"`{name}`") for name in docs.columns if name != text], candidates.alias("__candidates"))
 
 
 def estimate_reliabilities(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -173,7 +221,7 @@ def span_classifier(found: DataFrame) -> Callable[[Column], Column] | None:
 
     None if there is no candidate at all.
     """
-    counts = cut_lineage(found.select(F.explode("candidates").alias("span")).groupBy("span.kind", "span.votes").agg(F.count("*").alias("n")))
+    counts = cut_lineage(found.select(F.explode("__candidates").alias("span")).groupBy("span.kind", "span.votes").agg(F.count("*").alias("n")))
     rows = counts.collect()
     if not rows:
         return None
@@ -198,16 +246,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", least: float = 0.0)
     Spans are sorted by start, then by the order of ``KINDS``; offsets count
     characters and ends are exclusive.  ``strict`` marks base spans, which always
     stay; other candidates need log odds above ``least``.  Null and empty texts
-    have no spans.  Other columns pass through, except one named ``spans``.
+    have no spans.  Other columns pass through; one already named ``spans``, in any
+    case, is replaced.
     """
     found = cut_lineage(propose(docs, text))
     odds = span_classifier(found)
-    kept = F.filter("candidates", lambda span: span["strict"] | (odds(span) > least)) if odds else F.col("candidates")
+    kept = F.filter("__candidates", lambda span: span["strict"] | (odds(span) > least)) if odds else F.col("__candidates")
     rank = F.create_map(*[part for i, kind in enumerate(KINDS) for part in (F.lit(kind), F.lit(i))])
     ordered = F.sort_array(F.transform(kept, lambda span: F.struct(span["at"].alias("at"), rank[span["kind"]].alias("rank"),
                                                                    span["end"].alias("end"), span["kind"].alias("kind"), span["strict"].alias("strict"))))
     spans = F.transform(ordered, lambda span: F.struct(span["at"].alias("at"), span["end"].alias("end"), span["kind"].alias("kind"), span["strict"].alias("strict")))
-    rest = [F.col(f"`{name}`") for name in found.columns if name not in ("candidates", "spans")]
+    rest = [F.col(f"`{name}`") for name in found.columns if name != "__candidates" and name.lower() != "spans"]
     return found.select(*rest, spans.alias("spans"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from tessera.llm import pii
 
@@ -74,3 +75,30 @@ def test_odd_rows(odd_docs, no_docs):
     rows = found.collect()
     assert len(rows) == odd_docs.count() and not any(row.spans for row in rows)
     assert pii.find_personal_data(no_docs).count() == 0
+
+
+def test_long_lists_of_matches(spark):
+    """A log with tens of thousands of addresses, some spelled out, takes no time that grows with their square."""
+    log = "".join(f"user{i}@mail.example.com, " if i % 4 else f"user{i} at example dot com, " for i in range(60_000))
+    began = time.monotonic()
+    row, = pii.find_personal_data(spark.createDataFrame([(1, log)], "i long, text string").repartition(1)).collect()
+    assert time.monotonic() - began < 60
+    assert base(row) == brute(log) and len(row.spans) == 60_000
+
+
+def test_overlaps(spark):
+    rng = random.Random(2)
+    rows = []
+    for _ in range(300):
+        spans = [[(at, at + rng.randint(1, 9)) for at in rng.choices(range(60), k=rng.randint(0, 6))] for _ in range(2)]
+        rows.append(tuple(spans))
+    kind = "array<struct<at:int,end:int>>"
+    frame = spark.createDataFrame(rows, f"a {kind}, b {kind}").withColumn("free", pii.apart_from(pii.F.col("a"), pii.F.col("b")))
+    for row in frame.collect():
+        assert row.free == [s for s in row.a if not any(o.at < s.end and s.at < o.end for o in row.b)]
+
+
+def test_clashing_columns(spark):
+    for name in ("candidates", "Candidates", "Spans", "value", "at"):
+        row, = pii.find_personal_data(spark.createDataFrame([("7", "a@b.com")], f"`{name}` string, text string")).collect()
+        assert base(row) == ["email:0:7"] and (name == "Spans" or row[name] == "7")
