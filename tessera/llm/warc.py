@@ -3,7 +3,8 @@
 The source writes one archive file per task and reads archives by file.  Reading
 looks at a record's headers first: filters on record type and other header
 columns are applied there, and the block of an unwanted record is skipped over
-without being read, as is every block if no payload column is asked for.
+without being read, as is every block if no payload column is asked for.  In
+compressed archives such blocks are unpacked piece by piece and never kept.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes long
 #: HTTP header with the size of a payload before its encoding.
 FULL_LENGTH = "X-Full-Content-Length"
 
-#: Bytes of a block that may be read to find the end of its HTTP headers.
+#: Most bytes that the HTTP headers of a record may take.
 HTTP_HEAD_LIMIT = 1 << 16
 
 
@@ -46,16 +47,17 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def record_bytes(row: dict, date: str) -> bytes:
+def record_bytes(row: dict, date: str, whole: bool = False) -> bytes:
     """One record; a revisit keeps the HTTP headers and leaves out the payload.
 
     Payloads are stored in gzip encoding where that is shorter.  The record's own
     headers stay plain, so that a reader can tell what it wants, and where the
-    next record starts, without decoding anything.
+    next record starts, without decoding anything.  With ``whole`` the record is
+    one gzip member instead, as in ``.warc.gz`` archives.
     """
     payload = bytes(row["payload"] or b"")
     size = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
-    packed = gzip.compress(payload, 4, mtime=0) if row["record_type"] != "revisit" else b""
+    packed = gzip.compress(payload, 4, mtime=0) if row["record_type"] != "revisit" and not whole else b""
     coded = 0 < len(packed) < len(payload)
     body = packed if coded else payload if row["record_type"] != "revisit" else b""
     encoding = f"Content-Encoding: gzip\r\n{FULL_LENGTH}: {size}\r\n" if coded else ""
@@ -66,7 +68,8 @@ def record_bytes(row: dict, date: str) -> bytes:
     for column, header in HEADERS.items():
         if row[column] is not None:
             lines.append(f"{header}: {row[column].translate({10: '%0A', 13: '%0D'})}")
-    return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
+    record = "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
+    return gzip.compress(record, 4, mtime=0) if whole else record
 
 
 def read_headers(file: io.BufferedIOBase) -> dict[str, str] | None:
@@ -119,10 +122,8 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         store, path = _store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=False))
-        if packed := [info.path for info in found if info.path.endswith(".warc.gz")]:
-            raise ValueError(f"compressed archives have to be unpacked first: {packed[0]}")
         return [ArchiveFile(info.path) for info in sorted(found, key=lambda info: -(info.size or 0))
-                if info.is_file and info.path.endswith(".warc")]
+                if info.is_file and info.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
         if partition is None:  # an empty folder
@@ -130,7 +131,8 @@ class WarcReader(DataSourceReader):
         store, _ = _store(self.path)
         wants_payload = "payload" in self.columns
         wants_block = wants_payload or "payload_bytes" in self.columns
-        with store.open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 20) as file:
+        with store.open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 20) as plain:
+            file = gzip.GzipFile(fileobj=plain) if partition.path.endswith(".gz") else plain
             while (headers := read_headers(file)) is not None:
                 row = {column: headers.get(header.lower()) for column, header in HEADERS.items()}
                 end = file.tell() + int(headers["content-length"])
@@ -152,8 +154,12 @@ class WarcReader(DataSourceReader):
         The size is null for an encoded payload that doesn't name it.
         """
         headers: dict[bytes, bytes] = {}
-        limit = min(end, file.tell() + HTTP_HEAD_LIMIT)
-        while file.tell() < limit and (line := file.readline(limit - file.tell())) not in (b"\r\n", b"\n"):
+        start = file.tell()
+        while file.tell() < end and (line := file.readline(min(end - file.tell(), HTTP_HEAD_LIMIT))) not in (b"\r\n", b"\n"):
+            if not line:
+                raise ValueError("the archive ends within a record")
+            if file.tell() - start > HTTP_HEAD_LIMIT:
+                raise ValueError(f"HTTP headers of more than {HTTP_HEAD_LIMIT} bytes")
             name, _, value = line.partition(b":")
             headers[name.strip().lower()] = value.strip()
         coded = headers.get(b"content-encoding", b"").lower() == b"gzip"
@@ -169,8 +175,8 @@ class Written(WriterCommitMessage):
 class WarcWriter(DataSourceWriter):
     """Writes each task's archive under a name of its own; a commit gives it its final ending."""
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, compressed: bool):
+        self.path, self.compressed = path, compressed
         self.date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         store, root = _store(path)
         store.create_dir(root, recursive=True)
@@ -183,7 +189,7 @@ class WarcWriter(DataSourceWriter):
             if file is None:
                 name = f"part-{uuid.uuid4().hex}"
                 file = store.open_output_stream(f"{root}/{name}.partial", buffer_size=1 << 20)
-            file.write(record_bytes(row.asDict(), self.date))
+            file.write(record_bytes(row.asDict(), self.date, self.compressed))
         if file is not None:
             file.close()
         return Written(name)
@@ -192,7 +198,7 @@ class WarcWriter(DataSourceWriter):
         store, root = _store(self.path)
         for message in messages:
             if message is not None and message.name:
-                store.move(f"{root}/{message.name}.partial", f"{root}/{message.name}.warc")
+                store.move(f"{root}/{message.name}.partial", f"{root}/{message.name}.warc{'.gz' * self.compressed}")
 
     def abort(self, messages: list[Written | None]) -> None:
         """Leave partial files where they are: readers don't see them."""
@@ -202,8 +208,9 @@ class WarcSource(DataSource):
     """``spark.read.format("warc").load(folder)`` and ``df.write.format("warc").save(folder)``.
 
     Folders are local or shared paths, or addresses that pyarrow's file systems
-    can open.  Archives are plain WARC/1.1 files ending in ``.warc``.  Asking for
-    fewer columns with ``.schema(...)`` saves reading the blocks.
+    can open.  They may hold plain archives (``.warc``) and compressed ones
+    (``.warc.gz``); option ``compression`` set to ``gzip`` writes the latter.
+    Asking for fewer columns with ``.schema(...)`` saves reading the blocks.
     """
 
     @classmethod
@@ -217,7 +224,10 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], schema.fieldNames())
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        compression = self.options.get("compression", "none").lower()
+        if compression not in ("none", "gzip"):
+            raise ValueError(f"archives can't be written with compression {compression!r}")
+        return WarcWriter(self.options["path"], compression == "gzip")
 
 
 def register(spark: SparkSession) -> None:
