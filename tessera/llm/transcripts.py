@@ -4,7 +4,8 @@ A hidden Markov model walks over the lines of a transcript.  Its states are the
 speakers, each at the first line of a turn or further inside it; what it sees of
 a line is its speaker marker, if any, whether a blank line precedes it and
 whether it asks something.  The likeliest path (Viterbi) gives every line a role,
-also where markers are missing or name no known role.
+also where markers are missing or name no known role.  Where no marker names a
+role, the two names that take turns become the user and the assistant.
 """
 
 from __future__ import annotations
@@ -53,12 +54,23 @@ def _step(before: tuple[str, str], after: tuple[str, str]) -> float:
 STEPS = [[_step(before, after) for before in STATES] for after in STATES]
 
 
-def read_marker(line: str) -> tuple[str | None, str]:
+def named_speakers(lines: list[str]) -> dict[str, str]:
+    """Roles by marker: the known ones, or those of two people who take turns in a transcript without known markers."""
+    names = [(match[1] or match[2]).lower() for line in lines if (match := MARKER.match(line))]
+    pair = list(dict.fromkeys(names))[:2]
+    said = [name for name in names if name in pair]
+    changes = sum(a != b for a, b in zip(said, said[1:]))
+    if changes < 2 or 2 * changes < len(said) or not MARKER.match(lines[0]) or any(name in ROLE_OF for name in names):
+        return ROLE_OF
+    return dict(zip(pair, ("user", "assistant")))
+
+
+def read_marker(line: str, role_of: dict[str, str] = ROLE_OF) -> tuple[str | None, str]:
     """The role that a line's marker names ('' for an unknown name, None without marker), and the rest of the line."""
     match = MARKER.match(line)
     if not match:
         return None, line
-    role = ROLE_OF.get((match[1] or match[2]).lower(), "")
+    role = role_of.get((match[1] or match[2]).lower(), "")
     return role, line[match.end():] if role else line
 
 
@@ -82,7 +94,8 @@ def parse_transcript(text: str | None) -> list[tuple[str, str]]:
             blank = True
     if not lines:
         return []
-    read = [read_marker(line) for line in lines]
+    role_of = named_speakers(lines)
+    read = [read_marker(line, role_of) for line in lines]
     scores, back = [], []
     for i, ((marker, _), gap) in enumerate(zip(read, gaps)):
         seen = [_seen(state, marker, gap, lines[i].rstrip().endswith("?")) for state in STATES]

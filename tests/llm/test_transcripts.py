@@ -21,6 +21,13 @@ def test_markers_and_gaps():
     assert T.parse_transcript("User: Steps\nNote: first this\nthen that") == [("user", "Steps\nNote: first this\nthen that")]
 
 
+def test_names_that_take_turns():
+    assert T.parse_transcript("Alice: Hi Bob\nBob: Hi!\nhow are you?\nAlice: Fine.\nAlice: And you?\nBob: Fine.") == [
+        ("user", "Hi Bob"), ("assistant", "Hi!\nhow are you?"), ("user", "Fine."), ("user", "And you?"), ("assistant", "Fine.")]
+    assert len(roles("Note: one\nNote: two\nTip: three")) == 1
+    assert roles("User: Examples?\nAssistant: Here.\nInput: 1\nOutput: 2\nInput: 3\nOutput: 4") == ["user", "assistant"]
+
+
 def test_the_path_is_the_likeliest():
     text = "Hello?\n\nBob: yes\nAssistant: no\nmore"
     lines = [line for line in text.split("\n") if line]
