@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import pct
 from tessera.operators.relational import attach_scalars, paginate, top_k, with_global_rank
+from tessera.operators.text_index import containing, text_index
 from tessera.session import cut_lineage
 from tessera.sources import io
-from tessera.sources.tables import load
+from tessera.sources.tables import load, table_path
 
 AVAILABLE_STATUSES = ("active", "enabled", "published", "normal")
 # Study-title dictionary; multi-word terms are kept whole by longest match.
@@ -411,6 +413,22 @@ def search_records(study: DataFrame, keyword: str = "writing", page: int = 1, si
         .select("id", "title", "subject_name", "creator", "create_time", "total")
 
 
+def record_index(study: DataFrame) -> DataFrame:
+    """Index of all texts that :func:`search_records` looks at."""
+    return text_index(study_rows(study), "id", ("title", "subject_name", "summary"))
+
+
+def search_indexed_records(study: DataFrame, index: DataFrame, keyword: str, page: int = 1, size: int = 10) -> DataFrame:
+    """The result of :func:`search_records` for a keyword that isn't blank, from its :func:`record_index`.
+
+    Only the page's own records are read from ``study``, by their ids.
+    """
+    found = paginate(containing(index, keyword).withColumnRenamed("key", "id"), [F.desc("id")], page, size).collect()
+    total = found[0]["total"] if found else 0
+    return (study_rows(study.where(F.col("id").isin([row["id"] for row in found])))
+            .select("id", "title", "subject_name", "creator", "create_time", F.lit(total).cast("long").alias("total")).orderBy(F.desc("id")))
+
+
 SEARCH_RECORDS_SQL = f"""
 WITH m AS (SELECT * FROM ({STUDY_SQL}) WHERE contains(lower(title), 'writing')
            OR contains(lower(subject_name), 'writing') OR contains(lower(summary), 'writing'))
@@ -728,8 +746,9 @@ def subject_factor_recommendations(ratings: DataFrame, subjects: DataFrame, k: i
     """Top k unrated subjects per user from an alternating-least-squares factor model.
 
     Repeated (user, subject) pairs are averaged.  Each user's top list is
-    retrieved deep enough (k plus the largest per-user rated count) that k
-    unrated subjects remain after removing rated ones.
+    retrieved deep enough that k unrated subjects remain after removing rated
+    ones.  Users who rated similar numbers of subjects, up to the same power of
+    two, share a depth, so a very active user doesn't lengthen everyone's list.
     """
     from pyspark.ml.recommendation import ALS
     pairs = known_ratings(ratings, subjects).groupBy("user_id", "subject_id").agg(
@@ -738,8 +757,10 @@ def subject_factor_recommendations(ratings: DataFrame, subjects: DataFrame, k: i
                          F.col("subject_id").cast("int").alias("item"), "rating")
     model = ALS(rank=rank, regParam=reg, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
                 coldStartStrategy="drop", nonnegative=False).fit(pairs)
-    depth = pairs.groupBy("user").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(int(depth) + k)
+    depths = cut_lineage(pairs.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("power")))
+    powers = sorted(row["power"] for row in depths.select("power").distinct().collect())
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(depths.where(F.col("power") == power), 2 ** power + k) for power in powers])
     flat = recs.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("predicted"))
     unrated = flat.join(pairs.select("user", "item"), ["user", "item"], "left_anti")
@@ -798,7 +819,9 @@ def run_learner_recommendations(spark, base):
 
 
 def run_search_records(spark, base):
-    return search_records(load(spark, base, "study_records"))
+    study = load(spark, base, "study_records")
+    index = io.derived_table(spark, "record_index", [table_path(base, "study_records")], lambda: record_index(study))
+    return search_indexed_records(study, index, "writing")
 
 
 def run_behavior_features(spark, base):

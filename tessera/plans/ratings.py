@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from tessera.functions.exprs import pct, split_distinct
 from tessera.operators.relational import (attach_scalars, paginate, sample_n, top_k,
                                           top_n_per_group, word_count)
+from tessera.operators.text_index import containing, text_index
 from tessera.session import checkpoint_dir, database_url, output_dir
 from tessera.sources import io
-from tessera.sources.tables import load
+from tessera.sources.tables import load, table_path
 
 STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
@@ -523,17 +524,26 @@ def popular_movies(valid: DataFrame, movies: DataFrame, k: int = 500) -> DataFra
                     "avg_rating", "cnt"))
 
 
-def search_movies(valid: DataFrame, movies: DataFrame, q: str = "night", genre: str | None = "Drama",
-                  min_rating: float = 0, max_rating: float = 5, min_count: int = 0,
-                  sort_by: str = "count", page: int = 1, size: int = 20) -> DataFrame:
-    """Paged search over per-movie statistics by title text, genre and bounds."""
+def rated_catalogue(valid: DataFrame, movies: DataFrame) -> DataFrame:
+    """Known movies with valid ratings: title, genres, number of ratings and their mean."""
     per_movie = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cnt"),
                                               F.round(F.avg("rating"), 2).alias("avg_rating"))
-    cat = movies.select("movie_id", "title", split_distinct("genres_raw", r"\|").alias("genres"))
-    stats = per_movie.join(cat, "movie_id")
+    return per_movie.join(movies.select("movie_id", "title", split_distinct("genres_raw", r"\|").alias("genres")), "movie_id")
+
+
+def search_movies(catalogue: DataFrame, q: str = "night", genre: str | None = "Drama",
+                  min_rating: float = 0, max_rating: float = 5, min_count: int = 0,
+                  sort_by: str = "count", page: int = 1, size: int = 20, titles: DataFrame | None = None) -> DataFrame:
+    """Paged search over a :func:`rated_catalogue` by title text, genre and bounds.
+
+    ``titles``, a text index of the titles by movie_id, saves looking at other movies.
+    """
+    stats = catalogue
     cond = F.col("avg_rating").between(min_rating, max_rating) & (F.col("cnt") >= min_count)
     if q and q.strip():
         cond = cond & F.lower(F.col("title")).contains(q.lower())
+        if titles is not None:
+            stats = stats.join(containing(titles, q).withColumnRenamed("key", "movie_id"), "movie_id", "left_semi")
     if genre is not None:
         cond = cond & F.array_contains("genres", genre)
     if sort_by == "count":
@@ -748,7 +758,11 @@ def run_popular_movies(spark, base):
 
 
 def run_search_movies(spark, base):
-    return search_movies(_valid(spark, base), load(spark, base, "movies"), min_count=10)
+    movies, files = load(spark, base, "movies"), table_path(base, "movies")
+    catalogue = io.derived_table(spark, "rated_catalogue", [files, table_path(base, "ratings")],
+                                 lambda: rated_catalogue(_valid(spark, base), movies))
+    titles = io.derived_table(spark, "title_index", [files], lambda: text_index(movies, "movie_id", ["title"]))
+    return search_movies(catalogue, min_count=10, titles=titles)
 
 
 def run_prepare_movies(spark, base):

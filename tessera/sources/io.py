@@ -7,8 +7,9 @@ jobs stay declarative.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +122,20 @@ def current_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(versions.orderBy(F.desc("written_at"), "path").first()["path"])
 
 
+def derived_table(spark: SparkSession, name: str, sources: Sequence[str], make: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` derived from the files in ``sources``, written once for each state of them.
+
+    ``make`` gives its contents where no finished table exists for the files' present
+    names, sizes and times of change.
+    """
+    files = spark.read.format("binaryFile").load(list(sources)).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    state = files.agg(F.sha2(F.concat_ws(" ", F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))), 256)).first()[0]
+    try:
+        return current_table(spark, f"{name}-{state[:24]}")
+    except AnalysisException:
+        return replace_table(make(), f"{name}-{state[:24]}")
+
+
 def write_text(df: DataFrame, path: str, sep: str = "---", mode: str = "overwrite") -> str:
     """One line per row with the columns joined by ``sep``; NULL values are skipped."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")

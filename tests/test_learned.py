@@ -112,6 +112,16 @@ def test_factor_recommendations_laws(spark, small):
         assert preds == sorted(preds, reverse=True)
 
 
+def test_factor_recommendations_fill_every_list(spark):
+    # One user rated nearly everything, others one or a few subjects.
+    rows = [(1, s, s % 5 + 1) for s in range(1, 38)] + [(u, s, (u + s) % 5 + 1) for u in range(2, 12) for s in range(1, u)]
+    ratings = spark.createDataFrame(rows, "user_id long, subject_id long, rating int")
+    subjects = spark.createDataFrame([(s, f"s{s}", "x", "active") for s in range(1, 41)], "id long, name string, creator string, status string")
+    found = L.subject_factor_recommendations(ratings, subjects).groupBy("user_id").count().collect()
+    # Subjects 38 to 40 have no rating and so no factors.
+    assert {row["user_id"]: row["count"] for row in found} == {u: 5 for u in range(2, 12)}
+
+
 def test_sample_ratings_exact_and_valid(spark, odd):
     valid = R.valid_ratings(load(spark, odd, "ratings"))
     s = R.sample_ratings(valid, 1000, 42)
