@@ -78,6 +78,17 @@ def test_common_viewers_over_tiles_and_parts(spark, small):
     assert {(row.movie_id, row.similar_id): row.both_liked for row in found} == expected
 
 
+def test_rows_of_common_viewers_grow_with_the_likes(spark):
+    # Made-up ratings: each of 40 viewers likes the same 300 movies.
+    ratings = spark.range(12_000).selectExpr("id % 40 AS user_id", "id div 40 AS movie_id", "5.0D AS rating", "1L AS ts")
+    movies = spark.createDataFrame([], "movie_id long, title string")
+    found = SM.similar_movies(ratings, movies, tile_movies=8, part_likes=3_000)
+    plan = found._jdf.queryExecution()
+    assert found.count() == 3_000 and {(row.both_liked, row.similarity) for row in found.collect()} == {(40, 1.0)}
+    assert [row.similar_id for row in found.where("movie_id = 3").orderBy("rank").collect()] == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10]
+    assert "inline(" not in plan.optimizedPlan().toString()  # no row for a like and another one
+
+
 def test_replaced_table_shows_its_newest_version(spark):
     first = io.replace_table(spark.range(3), "replaced-test")
     io.replace_table(spark.range(5), "replaced-test")
