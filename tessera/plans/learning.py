@@ -741,6 +741,18 @@ def learner_kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, max
     return scored.select("user_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
 
 
+def _with_int_id(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with ``name``, an int for each value of ``key`` in the same order.
+
+    Ids that fit an int stand for themselves; if any doesn't, all are numbered.
+    """
+    ends = rows.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
+    if ends["low"] is None or -2 ** 31 <= ends["low"] and ends["high"] < 2 ** 31:
+        return rows.withColumn(name, F.col(key).cast("int"))
+    numbered = with_global_rank(rows.select(key).distinct(), [key], name)
+    return rows.join(numbered.withColumn(name, F.col(name).cast("int")), key)
+
+
 def subject_factor_recommendations(ratings: DataFrame, subjects: DataFrame, k: int = 5, rank: int = 10,
                                    reg: float = 0.1, seed: int = 42) -> DataFrame:
     """Top k unrated subjects per user from an alternating-least-squares factor model.
@@ -749,12 +761,13 @@ def subject_factor_recommendations(ratings: DataFrame, subjects: DataFrame, k: i
     retrieved deep enough that k unrated subjects remain after removing rated
     ones.  Users who rated similar numbers of subjects, up to the same power of
     two, share a depth, so a very active user doesn't lengthen everyone's list.
+    The factor model takes only ints as ids, so larger ids are numbered for it.
     """
     from pyspark.ml.recommendation import ALS
     pairs = known_ratings(ratings, subjects).groupBy("user_id", "subject_id").agg(
         F.avg("rating").alias("rating"))
-    pairs = pairs.select(F.col("user_id").cast("int").alias("user"),
-                         F.col("subject_id").cast("int").alias("item"), "rating")
+    named = _with_int_id(_with_int_id(pairs, "user_id", "user"), "subject_id", "item")
+    pairs = named.select("user", "item", "rating")
     model = ALS(rank=rank, regParam=reg, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
                 coldStartStrategy="drop", nonnegative=False).fit(pairs)
     depths = cut_lineage(pairs.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("power")))
@@ -765,9 +778,9 @@ def subject_factor_recommendations(ratings: DataFrame, subjects: DataFrame, k: i
         "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("predicted"))
     unrated = flat.join(pairs.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.desc("predicted"), F.asc("item"))
-    return (unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("user").cast("bigint").alias("user_id"), "rank",
-                    F.col("item").cast("bigint").alias("subject_id"), "predicted"))
+    best = unrated.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (best.join(named.select("user", "user_id").distinct(), "user").join(named.select("item", "subject_id").distinct(), "item")
+            .select("user_id", "rank", "subject_id", "predicted"))
 
 
 # ---------------------------------------------------------------- jobs on a table folder

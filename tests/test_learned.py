@@ -122,6 +122,17 @@ def test_factor_recommendations_fill_every_list(spark):
     assert {row["user_id"]: row["count"] for row in found} == {u: 5 for u in range(2, 12)}
 
 
+def test_factor_recommendations_take_ids_of_any_size(spark):
+    shift = 2 ** 40
+    rows = [(shift * u, shift + s, (u + s) % 5 + 1) for u in range(1, 9) for s in range(u)]
+    ratings = spark.createDataFrame(rows, "user_id long, subject_id long, rating int")
+    subjects = spark.createDataFrame([(shift + s, f"s{s}") for s in range(12)], "id long, name string")
+    found = L.subject_factor_recommendations(ratings, subjects, k=2).collect()
+    assert {row["user_id"] for row in found} == {shift * u for u in range(1, 8)}
+    assert not {(row["user_id"], row["subject_id"]) for row in found} & {row[:2] for row in rows}
+    assert {row["subject_id"] for row in found} <= {shift + s for s in range(8)}
+
+
 def test_sample_ratings_exact_and_valid(spark, odd):
     valid = R.valid_ratings(load(spark, odd, "ratings"))
     s = R.sample_ratings(valid, 1000, 42)
