@@ -183,11 +183,20 @@ def salary_regression(postings: DataFrame, path: str | None = None):
 
 # ---------------------------------------------------------------- forests
 
+def _in_few_parts(train: DataFrame) -> DataFrame:
+    """``train`` in no more partitions than the cluster runs tasks.
+
+    Growing a level of a forest shuffles the histograms of all its nodes once for each partition,
+    so their volume shouldn't follow the number of rows.
+    """
+    return train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
+
+
 def _forest(train: DataFrame, label: str, trees: int, depth: int):
     from pyspark.ml.regression import RandomForestRegressor
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=2,
                                  featureSubsetStrategy="all", seed=SEED, labelCol=label,
-                                 featuresCol="features", maxBins=64).fit(train)
+                                 featuresCol="features", maxBins=64).fit(_in_few_parts(train))
 
 
 def forest_models(postings: DataFrame, path: str | None = None, intensity_trees: int = 150,

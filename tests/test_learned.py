@@ -97,6 +97,13 @@ def test_kmeans_laws(spark, small):
         assert d[r["cluster"]] <= min(d.values()) + 1e-9
 
 
+def test_forests_grow_from_few_partitions(spark):
+    train = spark.range(0, 1000, 1, 64)
+    few = PM._in_few_parts(train)
+    assert few.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(row["id"] for row in few.collect()) == list(range(1000))
+
+
 def test_factor_recommendations_laws(spark, small):
     ratings = load(spark, small, "subject_ratings")
     subjects = load(spark, small, "subjects")
