@@ -21,16 +21,14 @@ PIECE_CHARS = 3
 def text_index(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The pieces of all texts in ``columns``, in lower case, sorted for :func:`containing`.
 
-    Null and empty texts have none.  The list of a frequent piece is spread over
-    several files.
+    Null and empty texts have none.  Pieces are sorted where their texts are, without
+    moving them: every file has a part of each list, and readers skip the rest of it.
     """
     texts = rows.select(F.col(key).alias("key"), F.explode(F.array(*[F.lower(c) for c in columns])).alias("text")).where("text <> ''")
     # The hash tells the texts of a row, and of rows that share their key, apart.
-    chars = texts.select("key", F.xxhash64("text").alias("text"), F.split("text", "").alias("chars"))
-    follows = lambda at: F.coalesce(F.get("chars", at), F.lit(""))
-    pieces = F.transform("chars", lambda char, at: F.concat(char, *[follows(at + i) for i in range(1, PIECE_CHARS)]))
-    return (chars.select("key", "text", F.posexplode(pieces).alias("place", "piece"))
-            .repartitionByRange("piece", "key").sortWithinPartitions("piece", "key"))
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{PIECE_CHARS}}}))."), F.lit(1))
+    return (texts.select("key", F.xxhash64("text").alias("text"), F.posexplode(pieces).alias("place", "piece"))
+            .sortWithinPartitions("piece", "key"))
 
 
 def containing(index: DataFrame, wanted: str) -> DataFrame:

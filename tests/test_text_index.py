@@ -26,6 +26,12 @@ def test_index_finds_what_a_scan_finds(spark):
         containing(index, "")
 
 
+def test_building_an_index_moves_no_pieces(spark):
+    texts = spark.createDataFrame([(1, "some title")], "id long, title string")
+    plan = text_index(texts, "id", ["title"])._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Exchange" not in plan
+
+
 def test_search_reads_only_the_wanted_lists(spark, small):
     index = io.replace_table(L.record_index(load(spark, small, "study_records")), "record-index-test")
     plan = containing(index, "writing")._jdf.queryExecution().executedPlan().toString()
